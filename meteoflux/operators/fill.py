@@ -33,7 +33,9 @@ def fill_linear(
     joined = spine.join(present, list(keys) + [bucket], "left")
     t = F.unix_micros(F.col(bucket)).cast("double")
     before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, 0)
-    after = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(0, Window.unboundedFollowing)
+    # The next known value is a running frame over descending buckets: a frame
+    # reaching to unbounded following would be re-evaluated for every row.
+    after = Window.partitionBy(*keys).orderBy(F.col(bucket).desc()).rowsBetween(Window.unboundedPreceding, 0)
     out = joined
     for v in values:
         known_t = F.when(F.col(v).isNotNull(), t)
@@ -41,8 +43,8 @@ def fill_linear(
             {
                 f"__{v}_pv": F.last(v, ignorenulls=True).over(before),
                 f"__{v}_pt": F.last(known_t, ignorenulls=True).over(before),
-                f"__{v}_nv": F.first(v, ignorenulls=True).over(after),
-                f"__{v}_nt": F.first(known_t, ignorenulls=True).over(after),
+                f"__{v}_nv": F.last(v, ignorenulls=True).over(after),
+                f"__{v}_nt": F.last(known_t, ignorenulls=True).over(after),
             }
         )
         pv, pt, nv, nt = (F.col(f"__{v}_{k}") for k in ("pv", "pt", "nv", "nt"))
