@@ -24,19 +24,15 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for outputs written without an explicit path.
 
-    Jobs that must materialise intermediate tables or write outputs without an
-    explicit path put them here, because every executor can reach it.
+    This is the folder named by ``spark.checkpoint.dir`` when the session sets
+    one, else the session's warehouse folder; both are reachable by every
+    executor on a cluster.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; pass an explicit output path or "
-            "configure a shared checkpoint folder for the session"
-        )
+        path = spark.conf.get("spark.sql.warehouse.dir")
     return path.rstrip("/")
 
 
