@@ -282,3 +282,91 @@ def season_humidity_regression(spark: SparkSession, tables_dir: str) -> DataFram
         fit["intercept"].alias("intercept"),
         fit["r2"].alias("r2"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the jobs above return.  Times are taken in UTC explicitly.
+_SEASON_SQL = (
+    "CASE WHEN month(u)*100 + day(u) BETWEEN 321 AND 620 THEN 'Primavera' "
+    "WHEN month(u)*100 + day(u) BETWEEN 621 AND 920 THEN 'Estate' "
+    "WHEN month(u)*100 + day(u) BETWEEN 921 AND 1220 THEN 'Autunno' ELSE 'Inverno' END"
+)
+_TIMED_SQL = (
+    "SELECT *, timezone('UTC', ts) AS u, CAST(floor(temperature_c) AS BIGINT) AS temp_bin "
+    "FROM readings_archive WHERE ts IS NOT NULL"
+)
+
+DIURNAL_PROFILE_SQL = f"""
+SELECT {_SEASON_SQL} AS season, CAST(hour(u) AS INT) AS hour_of_day, count(*) AS n,
+       median(temperature_c) AS median_temp, median(humidity_pct) AS median_humidity
+FROM ({_TIMED_SQL}) GROUP BY 1, 2
+"""
+
+MONTHLY_YEAR_OVER_YEAR_SQL = f"""
+WITH m AS (
+  SELECT CAST(year(u) AS INT) AS year, CAST(month(u) AS INT) AS month, median(temperature_c) AS median_temp
+  FROM ({_TIMED_SQL}) GROUP BY 1, 2
+)
+SELECT a.year, a.month, a.median_temp, a.median_temp - b.median_temp AS delta_vs_prior_year
+FROM m a LEFT JOIN m b ON b.year = a.year - 1 AND b.month = a.month
+"""
+
+SITE_SEASON_EXTREMES_SQL = f"""
+SELECT device_id, CAST(year(u) AS INT) AS year, {_SEASON_SQL} AS season, min(temp_bin) AS min_temp_bin,
+       median(temp_bin) AS median_temp_bin, max(temp_bin) AS max_temp_bin
+FROM ({_TIMED_SQL}) GROUP BY 1, 2, 3
+"""
+
+MONTHLY_TEMPERATURE_PERCENTILES_SQL = f"""
+SELECT date_trunc('month', u) AS month, count(*) AS n,
+       quantile_cont(temperature_c, 0.05) AS p05, quantile_cont(temperature_c, 0.25) AS p25,
+       quantile_cont(temperature_c, 0.5) AS p50, quantile_cont(temperature_c, 0.75) AS p75,
+       quantile_cont(temperature_c, 0.95) AS p95
+FROM ({_TIMED_SQL}) GROUP BY 1
+"""
+
+DEVICE_DAILY_SUMMARY_SQL = f"""
+SELECT device_id, CAST(u AS DATE) AS day, count(*) AS n, count(DISTINCT ts) AS n_timestamps,
+       min(temperature_c) AS min_temp, median(temperature_c) AS median_temp, max(temperature_c) AS max_temp,
+       min(humidity_pct) AS min_humidity, median(humidity_pct) AS median_humidity, max(humidity_pct) AS max_humidity
+FROM ({_TIMED_SQL}) GROUP BY 1, 2
+"""
+
+REPLAY_DUPLICATE_REPORT_SQL = """
+WITH per_ts AS (
+  SELECT device_id, ts, count(*) AS rows_,
+         count(DISTINCT (temperature_c, humidity_pct, source)) AS ids,
+         count(DISTINCT (temperature_c, humidity_pct)) AS pairs
+  FROM readings_archive GROUP BY 1, 2
+)
+SELECT device_id, sum(rows_)::BIGINT AS n_rows, sum(ids)::BIGINT AS n_distinct,
+       (sum(rows_) - sum(ids))::BIGINT AS n_replays,
+       count(*) FILTER (WHERE ts IS NOT NULL AND pairs >= 2) AS n_conflicting_ts
+FROM per_ts GROUP BY 1
+"""
+
+LATE_READINGS_SQL = """
+SELECT device_id, source, count(*) AS n,
+       count(*) FILTER (WHERE (epoch_us(ingested_at) - epoch_us(ts)) / 3600e6 > 1) AS n_late,
+       max((epoch_us(ingested_at) - epoch_us(ts)) / 3600e6) AS max_delay_h,
+       timezone('UTC', min(ts) FILTER (WHERE (epoch_us(ingested_at) - epoch_us(ts)) / 3600e6 > 1)) AS first_late_ts
+FROM readings_archive WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
+COMFORT_BAND_COUNTS_SQL = """
+SELECT CASE WHEN temperature_c >= 0 AND temperature_c < 10 THEN '0-10' WHEN temperature_c >= 10 AND temperature_c < 20 THEN '10-20'
+            WHEN temperature_c >= 20 AND temperature_c < 30 THEN '20-30' WHEN temperature_c >= 30 AND temperature_c < 35 THEN '30-35'
+            WHEN temperature_c >= 40 AND temperature_c < 100 THEN '40-100' END AS temp_band,
+       CASE WHEN humidity_pct >= 0 AND humidity_pct < 10 THEN '0-10' WHEN humidity_pct >= 10 AND humidity_pct < 20 THEN '10-20'
+            WHEN humidity_pct >= 20 AND humidity_pct < 30 THEN '20-30' WHEN humidity_pct >= 30 AND humidity_pct < 35 THEN '30-35'
+            WHEN humidity_pct >= 40 AND humidity_pct < 100 THEN '40-100' END AS humidity_band,
+       count(*) AS n
+FROM readings_archive GROUP BY 1, 2
+"""
+
+READINGS_BETWEEN_SQL = """
+SELECT reading_id, device_id, timezone('UTC', ts) AS ts, temperature_c, humidity_pct, source,
+       timezone('UTC', ingested_at) AS ingested_at
+FROM readings_archive
+WHERE timezone('UTC', ts) >= TIMESTAMP '2024-09-10 00:00:00' AND timezone('UTC', ts) < TIMESTAMP '2025-01-01 00:00:00'
+"""

@@ -142,3 +142,59 @@ def yearly_season_median(spark: SparkSession, tables_dir: str) -> DataFrame:
 def yearly_season_min(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lowest temperature bin in each season of each calendar year."""
     return yearly_season_of(timed_readings(spark, tables_dir), "min")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the panels above return.  Times are taken in UTC explicitly.
+_SEASON_SQL = (
+    "CASE WHEN month(u)*100 + day(u) BETWEEN 321 AND 620 THEN 'Primavera' "
+    "WHEN month(u)*100 + day(u) BETWEEN 621 AND 920 THEN 'Estate' "
+    "WHEN month(u)*100 + day(u) BETWEEN 921 AND 1220 THEN 'Autunno' ELSE 'Inverno' END"
+)
+_TIMED_SQL = (
+    "SELECT *, timezone('UTC', ts) AS u, CAST(floor(temperature_c) AS BIGINT) AS temp_bin "
+    "FROM readings_archive WHERE ts IS NOT NULL"
+)
+
+
+def _band_sql(col: str) -> str:
+    return (
+        f"CASE WHEN {col} >= 0 AND {col} < 10 THEN '0-10' WHEN {col} >= 10 AND {col} < 20 THEN '10-20' "
+        f"WHEN {col} >= 20 AND {col} < 30 THEN '20-30' WHEN {col} >= 30 AND {col} < 35 THEN '30-35' "
+        f"WHEN {col} >= 40 AND {col} < 100 THEN '40-100' END"
+    )
+
+
+def _yearly_season_sql(agg: str, alias: str) -> str:
+    return (
+        f"SELECT CAST(year(u) AS INT) AS year, {_SEASON_SQL} AS season, {agg}(temp_bin) AS {alias} "
+        f"FROM ({_TIMED_SQL}) GROUP BY 1, 2"
+    )
+
+
+YEARLY_SEASON_MAX_SQL = _yearly_season_sql("max", "max_temp_bin")
+YEARLY_SEASON_MIN_SQL = _yearly_season_sql("min", "min_temp_bin")
+YEARLY_SEASON_MEDIAN_SQL = _yearly_season_sql("median", "median_temp_bin")
+
+CURRENT_CONDITIONS_SQL = (
+    f"SELECT timezone('UTC', ts) AS ts, temperature_c, humidity_pct, {_band_sql('temperature_c')} AS temp_band, "
+    f"{_band_sql('humidity_pct')} AS humidity_band FROM readings_archive WHERE ts IS NOT NULL "
+    "ORDER BY ts DESC, temperature_c DESC, humidity_pct DESC LIMIT 1"
+)
+
+SEASON_DISTRIBUTION_SQL = f"""
+WITH counts AS (
+  SELECT temp_bin AS temp_bucket, {_SEASON_SQL} AS season, count(*) AS n FROM ({_TIMED_SQL}) GROUP BY 1, 2
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY temp_bucket ORDER BY n DESC, season ASC) AS rk FROM counts
+)
+SELECT temp_bucket, CASE WHEN rk <= 3 THEN season ELSE 'Other' END AS season, sum(n)::BIGINT AS n
+FROM ranked GROUP BY 1, 2
+"""
+
+TEMPERATURE_HUMIDITY_GRID_SQL = f"""
+SELECT floor(round(temperature_c * 1e6) / 1e6) AS temp_bucket,
+       floor(round(humidity_pct * 1e6) / 5e6) * 5 AS humidity_bucket,
+       count(DISTINCT ts) AS n_timestamps
+FROM ({_TIMED_SQL}) GROUP BY 1, 2
+"""
