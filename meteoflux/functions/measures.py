@@ -23,9 +23,14 @@ MISSING = "missing_measure"
 INVALID = "invalid_measure"
 
 
+# ASCII white space trimmed around a measure: blank, tab, line feed, vertical
+# tab, form feed and carriage return.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
 def strip_space(c: Column) -> Column:
     """Trim every kind of ASCII white space, not only blanks."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def measure_value(raw: Column) -> Column:
@@ -42,13 +47,22 @@ def measure_problem(raw: Column) -> Column:
     )
 
 
-def reject_reason(parsed_ok: Column, temperature_raw: Column, humidity_raw: Column) -> Column:
-    """First failing check of a record: malformed, then missing, then invalid."""
+def reject_reason(
+    parsed_ok: Column,
+    temperature_raw: Column,
+    humidity_raw: Column,
+    temperature: Column | None = None,
+    humidity: Column | None = None,
+) -> Column:
+    """First failing check of a record: malformed, then missing, then invalid.
+
+    ``temperature`` and ``humidity`` are the already validated values when the
+    caller has them, so the validation is not evaluated twice.
+    """
+    temperature = measure_value(temperature_raw) if temperature is None else temperature
+    humidity = measure_value(humidity_raw) if humidity is None else humidity
     return (
         F.when(~parsed_ok, F.lit(MALFORMED))
         .when(temperature_raw.isNull() | humidity_raw.isNull(), F.lit(MISSING))
-        .when(
-            measure_value(temperature_raw).isNull() | measure_value(humidity_raw).isNull(),
-            F.lit(INVALID),
-        )
+        .when(temperature.isNull() | humidity.isNull(), F.lit(INVALID))
     )

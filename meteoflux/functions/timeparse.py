@@ -29,12 +29,15 @@ def local_minute_to_utc(text: Column, zone: str = HISTORY_ZONE) -> Column:
 
 
 def iso_instant(text: Column, truncate_to_second: bool = True) -> Column:
-    """UTC instant of an ISO-8601 text, optionally keeping its fraction."""
-    date = F.regexp_extract(text, ISO_PATTERN, 1)
-    hour_minute = F.regexp_extract(text, ISO_PATTERN, 2)
-    second = F.regexp_extract(text, ISO_PATTERN, 4)
+    """UTC instant of an ISO-8601 text, optionally keeping its fraction.
+
+    One anchored pattern test validates the shape; the fields then sit at fixed
+    positions, so they are cut out with substrings rather than more regular
+    expressions.  The calendar check (no 30 February) is the parser's.
+    """
+    seconds = F.when(F.substring(text, 17, 1) == ":", F.substring(text, 18, 2)).otherwise(F.lit("00"))
     whole = F.try_to_timestamp(
-        F.concat_ws(" ", date, F.concat(hour_minute, F.lit(":"), F.when(second == "", "00").otherwise(second))),
+        F.concat(F.substring(text, 1, 10), F.lit(" "), F.substring(text, 12, 5), F.lit(":"), seconds),
         F.lit("yyyy-MM-dd HH:mm:ss"),
     )
     if not truncate_to_second:

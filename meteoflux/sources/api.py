@@ -48,14 +48,15 @@ def normalize_api(responses: DataFrame, payload: str = "payload", received_at: s
     ok = is_json_object(F.col(payload), F.col("__p"))
     temperature_raw = F.col("__p.body.temperature")
     humidity_raw = F.col("__p.body.humidity")
-    return staged.withColumns(
+    staged = staged.withColumns(
         {
             "ts": F.date_trunc("second", F.col(received_at)),
             "temperature_c": measure_value(temperature_raw),
             "humidity_pct": measure_value(humidity_raw),
-            "reject_reason": reject_reason(ok, temperature_raw, humidity_raw),
         }
-    ).drop("__p")
+    )
+    reason = reject_reason(ok, temperature_raw, humidity_raw, F.col("temperature_c"), F.col("humidity_pct"))
+    return staged.withColumn("reject_reason", reason).drop("__p")
 
 
 def payload_kind(payload: Column) -> Column:

@@ -17,10 +17,22 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one landed table; Catalyst prunes columns and pushes filters into the scan."""
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one landed table; Catalyst prunes columns and pushes filters into the scan.
+
+    ``spread`` is for inputs that feed CPU-heavy text parsing (JSON, CSV,
+    regular expressions): when the scan yields fewer splits than the cluster's
+    default parallelism (a few large files, or files of one row group), rows are
+    dealt round-robin over that many tasks.  A scan that already has enough
+    splits is left as it is.
+    """
     prepare(spark)
-    return spark.read.parquet(table_path(tables_dir, name))
+    df = spark.read.parquet(table_path(tables_dir, name))
+    if spread:
+        parallelism = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < parallelism:
+            df = df.repartition(parallelism)
+    return df
 
 
 def read_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
