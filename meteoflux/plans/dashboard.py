@@ -144,6 +144,75 @@ def yearly_season_min(spark: SparkSession, tables_dir: str) -> DataFrame:
     return yearly_season_of(timed_readings(spark, tables_dir), "min")
 
 
+
+# The ten panels of the dashboard, each a function of the timed readings.
+PANELS = {
+    "climate_trend": lambda r, interval: climate_trend_series(r, interval),
+    "current_conditions": lambda r, interval: current_conditions_of(r),
+    "day_night_temperature": lambda r, interval: day_night_temperature_of(r, interval),
+    "temperature_day_night_share": lambda r, interval: temperature_day_night_share_of(r),
+    "temperature_humidity_grid": lambda r, interval: temperature_humidity_grid_of(r),
+    "season_distribution": lambda r, interval: season_counts(r).select("temp_bucket", "season", "n"),
+    "season_distribution_pct": lambda r, interval: season_counts(r).withColumn(
+        "pct", 100.0 * F.col("n") / F.sum("n").over(Window.partitionBy("temp_bucket"))
+    ),
+    "yearly_season_max": lambda r, interval: yearly_season_of(r, "max"),
+    "yearly_season_median": lambda r, interval: yearly_season_of(r, "median"),
+    "yearly_season_min": lambda r, interval: yearly_season_of(r, "min"),
+}
+
+
+def dashboard_snapshot(
+    spark: SparkSession,
+    tables_dir: str,
+    start: str | None = None,
+    end: str | None = None,
+    seasons=None,
+    years=None,
+    day_night=None,
+    interval: str = "month",
+    output_path: str | None = None,
+) -> DataFrame:
+    """Refresh all ten panels under one time range and filter, writing each panel's result.
+
+    The filtered readings are written once to ``<output>/readings`` and every
+    panel reads that copy, so the archive is scanned once however many panels
+    there are.  Each panel is written to ``<output>/<panel>``.  Returns one row
+    per panel with the number of rows written and the folder.
+    """
+    from meteoflux.session import new_output_path
+
+    out = output_path or new_output_path(spark, "dashboard_snapshot")
+    readings = timed_readings(spark, tables_dir)
+    if start is not None:
+        readings = readings.filter(F.col("ts") >= F.to_timestamp(F.lit(start)))
+    if end is not None:
+        readings = readings.filter(F.col("ts") < F.to_timestamp(F.lit(end)))
+    if seasons or years or day_night:
+        labelled = with_labels(readings)
+        if seasons:
+            labelled = labelled.filter(F.col("season").isin(list(seasons)))
+        if years:
+            labelled = labelled.filter(F.col("year").isin(list(years)))
+        if day_night:
+            labelled = labelled.filter(F.col("day_night").isin(list(day_night)))
+        readings = labelled.select(*MEASURES)
+    readings.write.mode("overwrite").parquet(f"{out}/readings")
+    shared = spark.read.parquet(f"{out}/readings")
+    summaries = []
+    for name, panel in PANELS.items():
+        path = f"{out}/{name}"
+        panel(shared, interval).write.mode("overwrite").parquet(path)
+        summaries.append(
+            spark.read.parquet(path).agg(F.count("*").alias("n_rows")).select(
+                F.lit(name).alias("panel"), "n_rows", F.lit(path).alias("path")
+            )
+        )
+    result = summaries[0]
+    for summary in summaries[1:]:
+        result = result.unionByName(summary)
+    return result
+
 # Reference SQL (DuckDB, tables registered as views under their names) stating
 # what the panels above return.  Times are taken in UTC explicitly.
 _SEASON_SQL = (

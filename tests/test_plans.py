@@ -64,3 +64,14 @@ def test_climate_trend_has_no_gaps(spark, data_dir):
         months = sorted(r.bucket for r in trend if r.day_night == label)
         steps = {(b.year * 12 + b.month) - (a.year * 12 + a.month) for a, b in zip(months, months[1:])}
         assert steps <= {1}
+
+
+def test_snapshot_panels_equal_the_single_panels(spark, data_dir, scratch_dir):
+    tables = f"{data_dir}/odd"
+    summary = {r.panel: r for r in dashboard.dashboard_snapshot(spark, tables, output_path=f"{scratch_dir}/snap").collect()}
+    assert set(summary) == set(dashboard.PANELS)
+    for name in dashboard.PANELS:
+        single = getattr(dashboard, name)(spark, tables)
+        written = spark.read.parquet(summary[name].path).select(*single.columns)
+        assert sorted(written.collect(), key=repr) == sorted(single.collect(), key=repr), name
+        assert summary[name].n_rows == single.count()
