@@ -105,3 +105,16 @@ def test_rolling_median_equals_brute_force(spark):
     for rid_, dev, ts, _ in rows:
         window = [t for _, d, tt, t in rows if d == dev and ts - dt.timedelta(hours=24) < tt <= ts]
         assert got[rid_] == (len(window), float(np.median(window)))
+
+
+def test_bracketed_median_is_exact(spark):
+    from meteoflux.operators.median import exact_median
+
+    rng = random.Random(5)
+    rows = [("big", rng.random() * 1e6) for _ in range(5001)] + [("big", 42.0)] * 300
+    rows += [("even", v) for v in (1.0, 2.0, 3.0, 10.0)] + [("one", 7.5), ("one", None)] + [(None, 3.0), (None, 5.0)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r.k: r.median for r in exact_median(df, ["k"], "v", accuracy=100).collect()}
+    for key in ("big", "even", "one", None):
+        vals = [v for k, v in rows if k == key and v is not None]
+        assert abs(got[key] - float(np.median(vals))) < 1e-9, key
