@@ -75,3 +75,20 @@ def test_snapshot_panels_equal_the_single_panels(spark, data_dir, scratch_dir):
         written = spark.read.parquet(summary[name].path).select(*single.columns)
         assert sorted(written.collect(), key=repr) == sorted(single.collect(), key=repr), name
         assert summary[name].n_rows == single.count()
+
+
+def test_anomaly_scores_match_pandas(spark, data_dir):
+    import numpy as np
+
+    from meteoflux.plans import anomalies
+
+    got = anomalies.reading_anomaly_scores(spark, f"{data_dir}/odd").toPandas()
+    raw = spark.read.parquet(f"{data_dir}/odd/readings_archive.parquet").filter("ts is not null").toPandas()
+    raw["month"] = raw["ts"].dt.to_period("M")
+    raw["hour"] = raw["ts"].dt.hour
+    med = raw.groupby(["device_id", "month", "hour"])["temperature_c"].transform("median")
+    mad = (raw["temperature_c"] - med).abs().groupby([raw["device_id"], raw["month"], raw["hour"]]).transform("median")
+    expected = (raw["temperature_c"] - med).abs() / np.maximum(1.4826 * mad, 0.5)
+    merged = got.set_index("reading_id")["score"].reindex(raw["reading_id"]).to_numpy()
+    assert np.allclose(merged, expected.to_numpy(), atol=1e-9)
+    assert set(got.loc[got["temperature_c"].isin([-40.0, 85.0]), "reason"]) <= {"glitch_value"}
