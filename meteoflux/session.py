@@ -39,3 +39,18 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of job ``name``."""
     return f"{shared_dir(spark)}/meteoflux/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(spark: SparkSession, df, name: str):
+    """Compute ``df`` once and return a frame that reads the stored result.
+
+    Used where a derived table is read by several passes: the lineage is cut
+    with a reliable checkpoint in ``spark.checkpoint.dir`` when the session has
+    one, else the rows are written as a table in the shared folder.  Either
+    survives the loss of executors, unlike a cache.
+    """
+    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = new_output_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

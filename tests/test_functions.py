@@ -70,7 +70,7 @@ def sun_table(spark, lat, lon, dates):
     return [(r.sunrise, r.sunset) for r in sun_events(df, "n", lat, lon).orderBy("d").collect()]
 
 
-def test_sun_regression_values_catania(spark):
+def test_sun_regression_values_default_site(spark):
     dates = [dt.date(2024, 3, 20), dt.date(2024, 6, 21), dt.date(2024, 9, 10), dt.date(2024, 12, 21)]
     expected = [("05:02:22", "17:11:34"), ("03:38:58", "18:24:12"), ("04:37:58", "17:15:04"), ("06:10:53", "15:45:04")]
     got = sun_table(spark, 37.5079, 15.0830, dates)
