@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meteoflux.session import materialize
+
 ACCURACY = 10_000
 
 
@@ -66,18 +68,24 @@ def _locate(values: DataFrame, brackets: DataFrame, keys: Sequence[str], value:
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, accuracy: int = ACCURACY) -> DataFrame:
     """One row per group of ``keys`` with ``median``: the exact median of ``value``.
 
-    The mean of the two middle values for an even count; NULL values are
+    ``df`` should be cheap to read more than once (a stored table or a
+    materialized result), as it is scanned by each pass.  The mean of the two middle values for an even count; NULL values are
     ignored.  Groups are matched null-safely, so a NULL key is a group.
     """
+    spark = df.sparkSession
     values = df.select(*keys, value).filter(F.col(value).isNotNull())
     margin = 3.0 / accuracy
     fractions = F.array(F.lit(max(0.0, 0.5 - margin)), F.lit(min(1.0, 0.5 + margin)))
     brackets = values.groupBy(*keys).agg(
         F.count("*").alias("n"), F.percentile_approx(value, fractions, accuracy).alias("br")
     ).select(*keys, "n", F.col("br")[0].alias("lo"), F.col("br")[1].alias("hi"))
-    first = _locate(values, brackets, keys, value)
-    bk, fm = brackets.alias("bk"), first.filter(F.col("median").isNotNull()).alias("fm")
+    # Both small tables (one row per group) are stored once, because each is
+    # read by more than one later step.
+    brackets = materialize(spark, brackets, "median_brackets")
+    first = materialize(spark, _locate(values, brackets, keys, value), "median_first_pass")
+    found = first.filter(F.col("median").isNotNull())
+    bk, fm = brackets.alias("bk"), found.alias("fm")
     missed = bk.join(fm, _join_on(keys)(bk, fm), "left_anti")
     retried = _locate(values, missed.select(*keys, "n", F.lit(None).cast("double").alias("lo"),
                                            F.lit(None).cast("double").alias("hi")), keys, value)
-    return first.filter(F.col("median").isNotNull()).unionByName(retried)
+    return found.unionByName(retried)
