@@ -370,3 +370,23 @@ SELECT reading_id, device_id, timezone('UTC', ts) AS ts, temperature_c, humidity
 FROM readings_archive
 WHERE timezone('UTC', ts) >= TIMESTAMP '2024-09-10 00:00:00' AND timezone('UTC', ts) < TIMESTAMP '2025-01-01 00:00:00'
 """
+
+HUMIDITY_CORRELATION_SQL = f"""
+SELECT {_SEASON_SQL} AS season, count(*) AS n,
+       CASE WHEN stddev_samp(temperature_c) = 0 OR stddev_samp(humidity_pct) = 0 THEN NULL
+            ELSE covar_samp(temperature_c, humidity_pct) / (stddev_samp(temperature_c) * stddev_samp(humidity_pct)) END AS correlation
+FROM ({_TIMED_SQL}) GROUP BY 1
+"""
+
+SEASON_HUMIDITY_REGRESSION_SQL = f"""
+WITH g AS (
+  SELECT device_id, {_SEASON_SQL} AS season, count(*) AS n,
+         CASE WHEN var_samp(temperature_c) = 0 THEN NULL
+              ELSE covar_samp(temperature_c, humidity_pct) / var_samp(temperature_c) END AS slope,
+         avg(temperature_c) AS mt, avg(humidity_pct) AS mh,
+         CASE WHEN stddev_samp(temperature_c) = 0 OR stddev_samp(humidity_pct) = 0 THEN NULL
+              ELSE covar_samp(temperature_c, humidity_pct) / (stddev_samp(temperature_c) * stddev_samp(humidity_pct)) END AS r
+  FROM ({_TIMED_SQL}) GROUP BY 1, 2
+)
+SELECT device_id, season, n, slope, mh - slope * mt AS intercept, r * r AS r2 FROM g
+"""

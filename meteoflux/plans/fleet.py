@@ -82,3 +82,21 @@ def sun_times(spark: SparkSession, tables_dir: str, start: str = "2021-01-01", e
     """Sunrise and sunset table for every device site and date in a range."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return sun_calendar(read_devices(spark, tables_dir), start, end, partitions)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+FLEET_CURRENT_CONDITIONS_SQL = """
+WITH newest AS (
+  SELECT DISTINCT ON (device_id) device_id, ts, temperature_c, humidity_pct
+  FROM readings_archive WHERE ts IS NOT NULL
+  ORDER BY device_id, ts DESC, temperature_c DESC, humidity_pct DESC
+)
+SELECT n.device_id, trim(d.site_name) AS site_name, timezone('UTC', n.ts) AS ts, n.temperature_c, n.humidity_pct,
+       CASE WHEN temperature_c >= 0 AND temperature_c < 10 THEN '0-10' WHEN temperature_c >= 10 AND temperature_c < 20 THEN '10-20'
+            WHEN temperature_c >= 20 AND temperature_c < 30 THEN '20-30' WHEN temperature_c >= 30 AND temperature_c < 35 THEN '30-35'
+            WHEN temperature_c >= 40 AND temperature_c < 100 THEN '40-100' END AS temp_band,
+       CASE WHEN humidity_pct >= 0 AND humidity_pct < 10 THEN '0-10' WHEN humidity_pct >= 10 AND humidity_pct < 20 THEN '10-20'
+            WHEN humidity_pct >= 20 AND humidity_pct < 30 THEN '20-30' WHEN humidity_pct >= 30 AND humidity_pct < 35 THEN '30-35'
+            WHEN humidity_pct >= 40 AND humidity_pct < 100 THEN '40-100' END AS humidity_band
+FROM newest n LEFT JOIN devices d ON d.device_id = n.device_id
+"""

@@ -130,3 +130,39 @@ def test_day_night_labels_inclusive(spark):
             (dt.datetime(2024, 3, 20, 17, 11, 34),), (dt.datetime(2024, 3, 20, 17, 11, 35),), (None,)]
     df = spark.createDataFrame(rows, "ts timestamp")
     assert [r.day_night for r in add_day_night(df).collect()] == ["giorno", "notte", "giorno", "notte", "unknown"]
+
+
+def _label_conflicts(rows, lat_of, lon_of, margin_deg=0.6):
+    """Rows whose label contradicts the independent altitude well away from the horizon."""
+    bad = []
+    for r in rows:
+        lat, lon = lat_of(r), lon_of(r)
+        if r.ts is None or lat is None or lon is None or r.day_night == "unknown":
+            continue
+        altitude = solar_altitude(r.ts, lat, lon)
+        if altitude > -0.833 + margin_deg and r.day_night != "giorno":
+            bad.append((r, altitude))
+        if altitude < -0.833 - margin_deg and r.day_night != "notte":
+            bad.append((r, altitude))
+    return bad
+
+
+def test_archive_labels_agree_with_independent_sun_position(spark, data_dir):
+    from meteoflux.plans import archive
+
+    rows = archive.archive_enrich(spark, f"{data_dir}/sf0.01").select("ts", "day_night").collect()
+    assert not _label_conflicts(rows, lambda r: 37.5079, lambda r: 15.0830)
+
+
+def test_site_labels_agree_with_independent_sun_position(spark, data_dir):
+    from meteoflux.plans import fleet
+
+    tables = f"{data_dir}/sf0.01"
+    sites = {r.device_id: (r.lat, r.lon) for r in spark.read.parquet(f"{tables}/devices.parquet").collect()}
+    rows = fleet.site_day_night_enrich(spark, tables).collect()
+    # Away from the polar circles every labelled row must agree with the altitude.
+    low = [r for r in rows if r.device_id in sites and sites[r.device_id][0] is not None and abs(sites[r.device_id][0]) < 60]
+    assert low
+    assert not _label_conflicts(low, lambda r: sites[r.device_id][0], lambda r: sites[r.device_id][1])
+    unknown = [r for r in rows if r.ts is not None and (r.device_id not in sites or sites[r.device_id][0] is None)]
+    assert all(r.day_night == "unknown" for r in unknown)

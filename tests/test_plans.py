@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from meteoflux.plans import archive, dashboard, landing
+from meteoflux.plans import archive, dashboard, fleet, landing
 from tests.oracle import assert_same, duck
 
 ORACLES = [
@@ -22,6 +22,9 @@ ORACLES = [
     (archive.readings_between, archive.READINGS_BETWEEN_SQL),
     (landing.history_line_replays, landing.HISTORY_LINE_REPLAYS_SQL),
     (landing.api_poll_gaps, landing.API_POLL_GAPS_SQL),
+    (archive.humidity_correlation, archive.HUMIDITY_CORRELATION_SQL),
+    (archive.season_humidity_regression, archive.SEASON_HUMIDITY_REGRESSION_SQL),
+    (fleet.fleet_current_conditions, fleet.FLEET_CURRENT_CONDITIONS_SQL),
 ]
 
 
