@@ -66,3 +66,8 @@ def reject_reason(
         .when(temperature_raw.isNull() | humidity_raw.isNull(), F.lit(MISSING))
         .when(temperature.isNull() | humidity.isNull(), F.lit(INVALID))
     )
+
+
+def split_valid(df):
+    """``(valid, rejected)``: rows without and with a ``reject_reason``; together they are the input."""
+    return df.filter(F.col("reject_reason").isNull()), df.filter(F.col("reject_reason").isNotNull())

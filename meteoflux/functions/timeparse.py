@@ -45,3 +45,13 @@ def iso_instant(text: Column, truncate_to_second: bool = True) -> Column:
         micros = F.rpad(F.substring(fraction, 1, 6), 6, "0").cast("bigint")
         whole = F.timestamp_micros(F.unix_micros(whole) + micros)
     return F.when(text.rlike(ISO_PATTERN), whole)
+
+
+def to_second(ts: Column) -> Column:
+    """The instant truncated to the whole second, the stored resolution of readings."""
+    return F.date_trunc("second", ts)
+
+
+def format_ts(ts: Column) -> Column:
+    """UTC text ``yyyy-MM-dd HH:mm:ss`` of an instant, as the dashboard index stores it."""
+    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")

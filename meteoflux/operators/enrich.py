@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from meteoflux.functions.calendar import season, temp_bin, with_calendar
 from meteoflux.functions.solar import DEFAULT_LAT, DEFAULT_LON, add_day_night
+from meteoflux.functions.timeparse import to_second
 
 ENRICHED_COLUMNS = ("temp_bin", "month", "day", "year", "season", "day_night")
 
@@ -31,7 +32,7 @@ def enrich(
     dashboard's single site and may be columns for a fleet.
     """
     if truncate:
-        df = df.withColumn(ts, F.date_trunc("second", F.col(ts)))
+        df = df.withColumn(ts, to_second(F.col(ts)))
     df = df.withColumn("temp_bin", temp_bin(F.col(temperature), bin_size))
     df = with_calendar(df, ts)
     df = df.withColumn("season", season(F.col(ts)))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from meteoflux.functions.bands import gauge_band
 from meteoflux.functions.calendar import season
 from meteoflux.operators.enrich import enrich, with_labels
+from meteoflux.operators.filters import between, last, where
 from meteoflux.operators.stats import ols, pearson
 from meteoflux.session import new_output_path
 from meteoflux.sources.sinks import read_back
@@ -215,16 +216,12 @@ def readings_between(
     Times are UTC texts such as ``'2024-10-01 00:00:00'``; ``duration`` is an
     interval such as ``'7 days'``.  The filter reaches the parquet scan.
     """
+    readings = read_archive(spark, tables_dir)
     if duration is not None:
         if now is None:
             raise ValueError("a duration needs an explicit now")
-        end_c = F.to_timestamp(F.lit(now))
-        start_c = end_c - F.expr(f"interval {duration}")
-    else:
-        start_c = F.to_timestamp(F.lit(start or DEFAULT_START))
-        end_c = F.to_timestamp(F.lit(end or DEFAULT_END))
-    readings = read_archive(spark, tables_dir)
-    return readings.filter((F.col("ts") >= start_c) & (F.col("ts") < end_c)).select(*ARCHIVE_COLUMNS)
+        return last(readings, duration, now).select(*ARCHIVE_COLUMNS)
+    return between(readings, start or DEFAULT_START, end or DEFAULT_END).select(*ARCHIVE_COLUMNS)
 
 
 def season_year_filter(
@@ -240,18 +237,7 @@ def season_year_filter(
     as well, so the time bounds reach the parquet scan.
     """
     readings = read_archive(spark, tables_dir).select(*ARCHIVE_COLUMNS[:5])
-    years = sorted(set(years or ()))
-    if years:
-        low = F.to_timestamp(F.lit(f"{years[0]:04d}-01-01 00:00:00"))
-        high = F.to_timestamp(F.lit(f"{years[-1] + 1:04d}-01-01 00:00:00"))
-        readings = readings.filter((F.col("ts") >= low) & (F.col("ts") < high))
-    labelled = with_labels(readings)
-    if seasons:
-        labelled = labelled.filter(F.col("season").isin(list(seasons)))
-    if years:
-        labelled = labelled.filter(F.col("year").isin(years))
-    if day_night:
-        labelled = labelled.filter(F.col("day_night").isin(list(day_night)))
+    labelled = where(readings, seasons, years, day_night)
     return labelled.select(*ARCHIVE_COLUMNS[:5], "season", "year", "day_night")
 
 

@@ -8,14 +8,16 @@ those of ``operators.enrich`` with bin size 1 at the dashboard's site.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflux.functions.bands import gauge_band
-from meteoflux.operators.buckets import decimal_floor, interval_literal, time_bucket
+from meteoflux.operators.buckets import interval_literal, time_bucket
 from meteoflux.operators.enrich import with_labels
 from meteoflux.operators.fill import fill_linear
+from meteoflux.operators.histogram import histogram
 from meteoflux.operators.latest import latest
+from meteoflux.operators.shares import share
 from meteoflux.operators.topk import top_terms_other
 from meteoflux.sources.tables import read_archive
 
@@ -75,8 +77,7 @@ def temperature_day_night_share_of(readings: DataFrame, width: int = 1) -> DataF
     )
     # The leaves are few (temperature buckets times three labels), so the total
     # is taken over the aggregate in one window.
-    everything = Window.partitionBy()
-    return leaves.withColumn("pct", 100.0 * F.col("n_timestamps") / F.sum("n_timestamps").over(everything))
+    return leaves.withColumn("pct", share("n_timestamps"))
 
 
 def temperature_day_night_share(spark: SparkSession, tables_dir: str, width: int = 1) -> DataFrame:
@@ -85,10 +86,12 @@ def temperature_day_night_share(spark: SparkSession, tables_dir: str, width: int
 
 
 def temperature_humidity_grid_of(readings: DataFrame, temp_width: float = 1, humidity_width: float = 5) -> DataFrame:
-    return readings.groupBy(
-        decimal_floor(F.col("temperature_c"), temp_width).alias("temp_bucket"),
-        decimal_floor(F.col("humidity_pct"), humidity_width).alias("humidity_bucket"),
-    ).agg(F.count_distinct("ts").alias("n_timestamps"))
+    cells = histogram(
+        readings, {"temperature_c": temp_width, "humidity_pct": humidity_width}, [F.count_distinct("ts").alias("n_timestamps")]
+    )
+    return cells.select(
+        F.col("temperature_c_bucket").alias("temp_bucket"), F.col("humidity_pct_bucket").alias("humidity_bucket"), "n_timestamps"
+    )
 
 
 def temperature_humidity_grid(
@@ -113,8 +116,7 @@ def season_distribution(spark: SparkSession, tables_dir: str, width: int = 1, to
 def season_distribution_pct(spark: SparkSession, tables_dir: str, width: int = 1, top: int = 3) -> DataFrame:
     """As ``season_distribution`` with each count as a percentage of its bucket (100% bar)."""
     counts = season_counts(timed_readings(spark, tables_dir), width, top)
-    in_bucket = Window.partitionBy("temp_bucket")
-    return counts.withColumn("pct", 100.0 * F.col("n") / F.sum("n").over(in_bucket)).select(
+    return counts.withColumn("pct", share("n", ["temp_bucket"])).select(
         "temp_bucket", "season", "n", "pct"
     )
 
@@ -153,9 +155,7 @@ PANELS = {
     "temperature_day_night_share": lambda r, interval: temperature_day_night_share_of(r),
     "temperature_humidity_grid": lambda r, interval: temperature_humidity_grid_of(r),
     "season_distribution": lambda r, interval: season_counts(r).select("temp_bucket", "season", "n"),
-    "season_distribution_pct": lambda r, interval: season_counts(r).withColumn(
-        "pct", 100.0 * F.col("n") / F.sum("n").over(Window.partitionBy("temp_bucket"))
-    ),
+    "season_distribution_pct": lambda r, interval: season_counts(r).withColumn("pct", share("n", ["temp_bucket"])),
     "yearly_season_max": lambda r, interval: yearly_season_of(r, "max"),
     "yearly_season_median": lambda r, interval: yearly_season_of(r, "median"),
     "yearly_season_min": lambda r, interval: yearly_season_of(r, "min"),

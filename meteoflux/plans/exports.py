@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from meteoflux.operators.enrich import enrich
 from meteoflux.session import new_output_path
-from meteoflux.sources.messages import encode_messages
+from meteoflux.functions.timeparse import format_ts
+from meteoflux.sources.messages import encode_messages, write_topic
 from meteoflux.sources.sinks import append_table, read_back
 from meteoflux.sources.tables import read_archive
 
@@ -23,7 +24,7 @@ def conform_to_index(enriched: DataFrame) -> DataFrame:
     """Project enriched readings onto the index layout: text time, single-precision measures."""
     return enriched.select(
         "reading_id",
-        F.date_format("ts", "yyyy-MM-dd HH:mm:ss").alias("Timestamp"),
+        format_ts(F.col("ts")).alias("Timestamp"),
         F.col("temperature_c").cast("float").alias("Temperature_Celsius"),
         F.col("humidity_pct").cast("float").alias("Relative_Humidity"),
         F.col("temp_bin").cast("int").alias("temp_bin"),
@@ -52,5 +53,5 @@ def message_publish(spark: SparkSession, tables_dir: str, topic_path: str | None
     path = topic_path or new_output_path(spark, "message_publish")
     readings = read_archive(spark, tables_dir).select("reading_id", "device_id", "ts", "temperature_c", "humidity_pct")
     messages = encode_messages(readings).select("reading_id", "key", "value")
-    append_table(messages, path, "json")
+    write_topic(messages, path, "json")
     return read_back(spark, path, MESSAGE_FILE_SCHEMA, "json")

@@ -8,7 +8,7 @@ arrival time, because the API supplies none.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflux.functions.measures import measure_value, reject_reason
@@ -76,3 +76,12 @@ def payload_kind(payload: Column) -> Column:
         .when(temp_type == "STRING", F.lit("string"))
         .otherwise(F.lit("other"))
     )
+
+
+LANDED_RESPONSE_SCHEMA = "response_id BIGINT, device_id STRING, received_at TIMESTAMP, payload STRING"
+
+
+def read_payloads(spark: SparkSession, path: str, streaming: bool = False, fmt: str = "parquet") -> DataFrame:
+    """Read landed API responses (``received_at``, ``payload`` and ids), batch or as a file stream."""
+    reader = (spark.readStream if streaming else spark.read).format(fmt).schema(LANDED_RESPONSE_SCHEMA)
+    return reader.load(path)

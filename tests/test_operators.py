@@ -118,3 +118,36 @@ def test_bracketed_median_is_exact(spark):
     for key in ("big", "even", "one", None):
         vals = [v for k, v in rows if k == key and v is not None]
         assert abs(got[key] - float(np.median(vals))) < 1e-9, key
+
+
+def test_time_and_attribute_filters(spark):
+    from meteoflux.operators.filters import between, last, where
+
+    rows = [(1, dt.datetime(2024, 1, 1)), (2, dt.datetime(2024, 6, 30, 23, 59, 59)), (3, dt.datetime(2024, 7, 1)),
+            (4, None), (5, dt.datetime(2023, 12, 31, 23, 0))]
+    df = spark.createDataFrame([(i, ts, 20.0) for i, ts in rows], "id int, ts timestamp, temperature_c double")
+    assert sorted(r.id for r in between(df, "2024-01-01 00:00:00", "2024-07-01 00:00:00").collect()) == [1, 2]
+    assert sorted(r.id for r in last(df, "1 day", "2024-07-01 00:00:00").collect()) == [2]
+    assert sorted(r.id for r in where(df, years=[2024]).collect()) == [1, 2, 3]
+    assert sorted(r.id for r in where(df, seasons=["Inverno"]).collect()) == [1, 4, 5]
+    assert sorted(r.id for r in where(df, seasons=["Inverno"], day_night=["unknown"]).collect()) == [4]
+    assert sorted(r.id for r in where(df).collect()) == [1, 2, 3, 4, 5]
+
+
+def test_share_histogram_merge_and_split(spark):
+    from meteoflux.functions.measures import split_valid
+    from meteoflux.operators.histogram import histogram
+    from meteoflux.operators.shares import share
+    from meteoflux.sources.sinks import merge_feeds
+
+    df = spark.createDataFrame([("a", 1), ("a", 3), ("b", 0), ("b", 0)], "g string, v int")
+    got = sorted((r.g, r.v, r.p) for r in df.withColumn("p", share("v", ["g"])).collect())
+    assert got == [("a", 1, 25.0), ("a", 3, 75.0), ("b", 0, None), ("b", 0, None)]
+    vals = spark.createDataFrame([(0.3, 41.0), (0.35, 44.9), (-0.05, 45.0)], "t double, h double")
+    cells = {(r.t_bucket, r.h_bucket): r.n for r in histogram(vals, {"t": 0.1, "h": 5}, [F.count("*").alias("n")]).collect()}
+    assert cells == {(0.3, 40.0): 2, (-0.1, 45.0): 1}
+    merged = merge_feeds(df, df)
+    assert merged.count() == 8
+    labelled = spark.createDataFrame([(1, None), (2, "invalid_measure")], "id int, reject_reason string")
+    valid, rejected = split_valid(labelled)
+    assert [r.id for r in valid.collect()] == [1] and [r.id for r in rejected.collect()] == [2]
