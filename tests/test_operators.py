@@ -151,3 +151,32 @@ def test_share_histogram_merge_and_split(spark):
     labelled = spark.createDataFrame([(1, None), (2, "invalid_measure")], "id int, reject_reason string")
     valid, rejected = split_valid(labelled)
     assert [r.id for r in valid.collect()] == [1] and [r.id for r in rejected.collect()] == [2]
+
+
+def test_named_median_and_distinct_operators(spark):
+    from meteoflux.operators.stats import distinct_timestamps, medians
+
+    t = dt.datetime(2024, 1, 1)
+    df = spark.createDataFrame([("a", t, 1.0), ("a", t, 2.0), ("a", t + dt.timedelta(seconds=1), 3.0), ("b", t, 10.0)],
+                               "g string, ts timestamp, x double")
+    assert {r.g: r.median_x for r in medians(df, ["x"], ["g"]).collect()} == {"a": 2.0, "b": 10.0}
+    assert {r.g: r.median_x for r in medians(df, ["x"], ["g"], approx=True).collect()} == {"a": 2.0, "b": 10.0}
+    assert {r.g: r.n_timestamps for r in distinct_timestamps(df, ["g"]).collect()} == {"a": 2, "b": 1}
+    assert {r.g: r.n_timestamps for r in distinct_timestamps(df, ["g"], approx=True).collect()} == {"a": 2, "b": 1}
+
+
+def test_observed_ingest_metrics(spark, scratch_dir):
+    from meteoflux.sources.messages import decode_messages
+    from meteoflux.streaming.enrichment import with_metrics
+
+    # Message values made up for the test.
+    values = [b'{"Temperature_Celsius":1,"Relative_Humidity":2}', b"[1]", b'{"Temperature_Celsius":"x","Relative_Humidity":2}']
+    path = f"{scratch_dir}/msgs"
+    spark.createDataFrame([(i, bytearray(v)) for i, v in enumerate(values)], "msg_id bigint, value binary").write.parquet(path)
+    stream = spark.readStream.schema("msg_id bigint, value binary").parquet(path)
+    query = (with_metrics(decode_messages(stream)).writeStream.format("noop")
+             .option("checkpointLocation", f"{scratch_dir}/ck").trigger(availableNow=True).start())
+    query.awaitTermination()
+    metrics = [p["observedMetrics"]["ingest"] for p in query.recentProgress if p.get("observedMetrics")]
+    assert metrics and metrics[0]["total"] == 3 and metrics[0]["kept"] == 1
+    assert metrics[0]["malformed_json"] == 1 and metrics[0]["invalid_measure"] == 1
