@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteoflux.functions.calendar import season, temp_bin, with_calendar
-from meteoflux.functions.solar import DEFAULT_LAT, DEFAULT_LON, add_day_night
+from meteoflux.functions.solar import DEFAULT_LAT, DEFAULT_LON, add_day_night, add_day_night_at_site
 from meteoflux.functions.timeparse import to_second
 
 ENRICHED_COLUMNS = ("temp_bin", "month", "day", "year", "season", "day_night")
@@ -36,7 +36,9 @@ def enrich(
     df = df.withColumn("temp_bin", temp_bin(F.col(temperature), bin_size))
     df = with_calendar(df, ts)
     df = df.withColumn("season", season(F.col(ts)))
-    return add_day_night(df, ts, lat, lon)
+    if isinstance(lat, Column) or isinstance(lon, Column):
+        return add_day_night(df, ts, lat, lon)
+    return add_day_night_at_site(df, ts, lat, lon)
 
 
 def with_labels(
@@ -54,4 +56,4 @@ def with_labels(
             "year": F.year(ts),
         }
     )
-    return add_day_night(df, ts) if day_night else df
+    return add_day_night_at_site(df, ts) if day_night else df

@@ -166,3 +166,18 @@ def test_site_labels_agree_with_independent_sun_position(spark, data_dir):
     assert not _label_conflicts(low, lambda r: sites[r.device_id][0], lambda r: sites[r.device_id][1])
     unknown = [r for r in rows if r.ts is not None and (r.device_id not in sites or sites[r.device_id][0] is None)]
     assert all(r.day_night == "unknown" for r in unknown)
+
+
+def test_site_table_lookup_equals_the_equations(spark):
+    from meteoflux.functions.solar import add_day_night_at_site
+
+    import random
+
+    rng = random.Random(2)
+    # Times across the table span, plus two far outside it that use the equations directly.
+    stamps = [dt.datetime(1950, 1, 1) + dt.timedelta(seconds=rng.randrange(0, 150 * 365 * 86400)) for _ in range(3000)]
+    stamps += [dt.datetime(1850, 6, 21, 12), dt.datetime(2250, 12, 21, 3), None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(stamps)], "i int, ts timestamp")
+    direct = {r.i: r.day_night for r in add_day_night(df).collect()}
+    looked_up = {r.i: r.day_night for r in add_day_night_at_site(df).collect()}
+    assert direct == looked_up

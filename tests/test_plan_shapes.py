@@ -5,9 +5,11 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_enrichment_is_one_narrow_stage_without_python(spark, data_dir):
+def test_enrichment_never_shuffles_readings_and_has_no_python(spark, data_dir):
     plan = plan_text(archive.archive_enrich(spark, f"{data_dir}/sf0.001"))
-    assert "Exchange" not in plan
+    # The only exchange is the broadcast of the small per-day sun table.
+    assert "Exchange hashpartitioning" not in plan and "Exchange RoundRobin" not in plan
+    assert "BroadcastHashJoin" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
