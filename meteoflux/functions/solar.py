@@ -41,41 +41,6 @@ def solar_day_number(ts: Column, lon: Column) -> Column:
     return F.floor(seconds / F.lit(float(SECONDS_PER_DAY)))
 
 
-def sun_event_columns(n: Column, lat: Column, lon: Column) -> tuple[Column, Column]:
-    """Sunrise and sunset of solar day ``n`` as single expressions, without staging.
-
-    Used where the computation is rarely needed, inside one branch of a
-    conditional; ``add_sun_events`` stages the same terms as columns instead.
-    """
-    t = (n.cast("double") - F.lit(float(J2000_DAY)) - lon / 360.0) / 36525.0
-    l0 = 280.46646 + t * (36000.76983 + 0.0003032 * t)
-    m = 357.52911 + t * (35999.05029 - 0.0001537 * t)
-    e = 0.016708634 - t * (0.000042037 + 0.0000001267 * t)
-    om = 125.04 - 1934.136 * t
-    lam = (
-        l0
-        + F.sin(_rad(m)) * (1.914602 - t * (0.004817 + 0.000014 * t))
-        + F.sin(_rad(2 * m)) * (0.019993 - 0.000101 * t)
-        + 0.000289 * F.sin(_rad(3 * m))
-        - 0.00569
-        - 0.00478 * F.sin(_rad(om))
-    )
-    eps = 23.439291 - 0.0130042 * t + 0.00256 * F.cos(_rad(om))
-    dec = F.asin(F.sin(_rad(eps)) * F.sin(_rad(lam)))
-    y = F.pow(F.tan(_rad(eps / 2)), 2)
-    l0r, mr = _rad(l0), _rad(m)
-    eot = 4 * F.degrees(
-        y * F.sin(2 * l0r) - 2 * e * F.sin(mr) + 4 * e * y * F.sin(mr) * F.cos(2 * l0r)
-        - 0.5 * y * y * F.sin(4 * l0r) - 1.25 * e * e * F.sin(2 * mr)
-    )
-    cosh = (F.cos(_rad(F.lit(HORIZON_DEG))) - F.sin(_rad(lat)) * F.sin(dec)) / (F.cos(_rad(lat)) * F.cos(dec))
-    ha = F.when(F.abs(cosh) <= 1.0, F.degrees(F.acos(cosh)))
-    midnight = n.cast("bigint") * F.lit(SECONDS_PER_DAY)
-    rise = F.timestamp_seconds(midnight + F.round(60 * (720 - 4 * (lon + ha) - eot)).cast("bigint"))
-    set_ = F.timestamp_seconds(midnight + F.round(60 * (720 - 4 * (lon - ha) - eot)).cast("bigint"))
-    return rise, set_
-
-
 def add_sun_events(
     df: DataFrame,
     day_number: str,
@@ -183,10 +148,22 @@ TABLE_FIRST_DAY = -25567
 TABLE_LAST_DAY = 84005
 
 
+_SUN_TABLES: dict = {}
+
+
 def sun_table(spark, lat: float, lon: float, first_day: int = TABLE_FIRST_DAY, last_day: int = TABLE_LAST_DAY) -> DataFrame:
-    """Sunrise and sunset of one site for every solar day number in a range."""
-    days = spark.range(first_day, last_day + 1).select(F.col("id").alias("__day_n"))
-    return add_sun_events(days, "__day_n", F.lit(float(lat)), F.lit(float(lon)), "__day_rise", "__day_set")
+    """Sunrise and sunset of one site for every solar day number in a range.
+
+    The table is small and depends only on the site, so it is computed once per
+    session and kept in memory; a lost copy is recomputed from its definition.
+    """
+    key = (id(spark), float(lat), float(lon), first_day, last_day)
+    table = _SUN_TABLES.get(key)
+    if table is None:
+        days = spark.range(first_day, last_day + 1, numPartitions=1).select(F.col("id").alias("__day_n"))
+        table = add_sun_events(days, "__day_n", F.lit(float(lat)), F.lit(float(lon)), "__day_rise", "__day_set").cache()
+        _SUN_TABLES[key] = table
+    return table
 
 
 def add_day_night_at_site(
@@ -196,17 +173,15 @@ def add_day_night_at_site(
 
     The site's sunrise and sunset for every solar day from 1900 to 2199 form a
     small table that is broadcast and joined on the solar day, which costs
-    about a third of evaluating the solar equations on every row.  A time
-    outside that span is computed from the equations directly.
+    about a third of evaluating the solar equations on every row.  That span
+    is where the low-precision equations keep their stated accuracy; a time
+    outside it is labelled ``unknown``, like a time without a sunrise.
     """
-    lon_c, lat_c = F.lit(float(lon)), F.lit(float(lat))
+    lon_c = F.lit(float(lon))
     table = F.broadcast(sun_table(df.sparkSession, lat, lon))
     keyed = df.withColumn("__day_n", solar_day_number(F.col(ts), lon_c))
     joined = keyed.join(table, "__day_n", "left")
-    far_rise, far_set = sun_event_columns(F.col("__day_n"), lat_c, lon_c)
-    in_table = F.col("__day_n").between(TABLE_FIRST_DAY, TABLE_LAST_DAY)
-    rise = F.when(in_table, F.col("__day_rise")).otherwise(far_rise)
-    set_ = F.when(in_table, F.col("__day_set")).otherwise(far_set)
+    rise, set_ = F.col("__day_rise"), F.col("__day_set")
     label = (
         F.when(F.col(ts).isNull() | rise.isNull() | set_.isNull(), F.lit(UNKNOWN))
         .when(F.col(ts).between(rise, set_), F.lit(DAY))
