@@ -157,7 +157,7 @@ def sun_table(spark, lat: float, lon: float, first_day: int = TABLE_FIRST_DAY, l
     The table is small and depends only on the site, so it is computed once per
     session and kept in memory; a lost copy is recomputed from its definition.
     """
-    key = (id(spark), float(lat), float(lon), first_day, last_day)
+    key = (spark.sparkContext.applicationId, float(lat), float(lon), first_day, last_day)
     table = _SUN_TABLES.get(key)
     if table is None:
         days = spark.range(first_day, last_day + 1, numPartitions=1).select(F.col("id").alias("__day_n"))

@@ -48,12 +48,17 @@ def with_labels(
     bin_size: int = 1,
     day_night: bool = True,
 ) -> DataFrame:
-    """Add the labels the dashboard panels group by, keeping ``ts`` as stored."""
-    df = df.withColumns(
-        {
-            "temp_bin": temp_bin(F.col(temperature), bin_size),
-            "season": season(F.col(ts)),
-            "year": F.year(ts),
-        }
-    )
-    return add_day_night_at_site(df, ts) if day_night else df
+    """Add the labels the dashboard panels group by, keeping ``ts`` as stored.
+
+    Labels already present (for example stored by a snapshot job) are reused
+    rather than computed again.
+    """
+    wanted = {
+        "temp_bin": temp_bin(F.col(temperature), bin_size),
+        "season": season(F.col(ts)),
+        "year": F.year(ts),
+    }
+    df = df.withColumns({k: v for k, v in wanted.items() if k not in df.columns})
+    if day_night and "day_night" not in df.columns:
+        df = add_day_night_at_site(df, ts)
+    return df
