@@ -3,11 +3,15 @@
 All devices are pooled as one series, rows without a time are left out (the
 dashboard's time filter never matches them) and replayed rows count as often as
 they occur, except where a panel counts distinct reading times.  Labels are
-those of ``operators.enrich`` with bin size 1 at the dashboard's site.
+those of ``operators.enrich`` with bin size 1 at the dashboard's site.  Every
+panel takes ``by`` keys (such as ``["device_id"]``) to compute one dashboard
+per group instead of pooling the fleet.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,126 +28,133 @@ from meteoflux.sources.tables import read_archive
 MEASURES = ("ts", "temperature_c", "humidity_pct")
 
 
-def timed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored readings that have a time, reduced to the measures."""
-    return read_archive(spark, tables_dir).filter(F.col("ts").isNotNull()).select(*MEASURES)
+def timed_readings(spark: SparkSession, tables_dir: str, by: Sequence[str] = ()) -> DataFrame:
+    """Stored readings that have a time, reduced to the measures and the ``by`` keys."""
+    return read_archive(spark, tables_dir).filter(F.col("ts").isNotNull()).select(*by, *MEASURES)
 
 
-def climate_trend_series(readings: DataFrame, interval: str = "month") -> DataFrame:
+def climate_trend_series(readings: DataFrame, interval: str = "month", by: Sequence[str] = ()) -> DataFrame:
     """Median temperature and humidity per day/night series and time bucket, gaps bridged."""
     labelled = with_labels(readings)
-    medians = labelled.groupBy("day_night", time_bucket(F.col("ts"), interval).alias("bucket")).agg(
+    medians = labelled.groupBy(*by, "day_night", time_bucket(F.col("ts"), interval).alias("bucket")).agg(
         F.median("temperature_c").alias("median_temp"),
         F.median("humidity_pct").alias("median_humidity"),
     )
-    filled = fill_linear(medians, ["day_night"], "bucket", ["median_temp", "median_humidity"], interval_literal(interval))
-    return filled.select("day_night", "bucket", "median_temp", "median_humidity", "is_filled")
+    filled = fill_linear(medians, [*by, "day_night"], "bucket", ["median_temp", "median_humidity"], interval_literal(interval))
+    return filled.select(*by, "day_night", "bucket", "median_temp", "median_humidity", "is_filled")
 
 
-def climate_trend(spark: SparkSession, tables_dir: str, interval: str = "month") -> DataFrame:
+def climate_trend(spark: SparkSession, tables_dir: str, interval: str = "month", by: Sequence[str] = ()) -> DataFrame:
     """Median temperature and humidity over time as day and night series (line chart)."""
-    return climate_trend_series(timed_readings(spark, tables_dir), interval)
+    return climate_trend_series(timed_readings(spark, tables_dir, by), interval, by)
 
 
-def current_conditions_of(readings: DataFrame) -> DataFrame:
-    latest_row = latest(readings)
+def current_conditions_of(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    latest_row = latest(readings, by=by)
     return latest_row.withColumns(
         {"temp_band": gauge_band(F.col("temperature_c")), "humidity_band": gauge_band(F.col("humidity_pct"))}
     )
 
 
-def current_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def current_conditions(spark: SparkSession, tables_dir: str, by: Sequence[str] = ()) -> DataFrame:
     """The latest reading with the gauge colour band of each measure (gauge)."""
-    return current_conditions_of(timed_readings(spark, tables_dir))
+    return current_conditions_of(timed_readings(spark, tables_dir, by), by)
 
 
-def day_night_temperature_of(readings: DataFrame, interval: str = "month") -> DataFrame:
+def day_night_temperature_of(readings: DataFrame, interval: str = "month", by: Sequence[str] = ()) -> DataFrame:
     labelled = with_labels(readings)
-    return labelled.groupBy(time_bucket(F.col("ts"), interval).alias("bucket"), "day_night").agg(
+    return labelled.groupBy(*by, time_bucket(F.col("ts"), interval).alias("bucket"), "day_night").agg(
         F.median("temp_bin").alias("median_temp_bin")
     )
 
 
-def day_night_temperature(spark: SparkSession, tables_dir: str, interval: str = "month") -> DataFrame:
+def day_night_temperature(spark: SparkSession, tables_dir: str, interval: str = "month", by: Sequence[str] = ()) -> DataFrame:
     """Median temperature bin per time bucket, split into day and night (bar chart)."""
-    return day_night_temperature_of(timed_readings(spark, tables_dir), interval)
+    return day_night_temperature_of(timed_readings(spark, tables_dir, by), interval, by)
 
 
-def temperature_day_night_share_of(readings: DataFrame, width: int = 1) -> DataFrame:
+def temperature_day_night_share_of(readings: DataFrame, width: int = 1, by: Sequence[str] = ()) -> DataFrame:
     labelled = with_labels(readings)
     bucket = (F.floor(F.col("temp_bin") / F.lit(width)) * F.lit(width)).cast("bigint")
-    leaves = labelled.groupBy(bucket.alias("temp_bucket"), "day_night").agg(
+    leaves = labelled.groupBy(*by, bucket.alias("temp_bucket"), "day_night").agg(
         F.count_distinct("ts").alias("n_timestamps")
     )
     # The leaves are few (temperature buckets times three labels), so the total
     # is taken over the aggregate in one window.
-    return leaves.withColumn("pct", share("n_timestamps"))
+    return leaves.withColumn("pct", share("n_timestamps", by))
 
 
-def temperature_day_night_share(spark: SparkSession, tables_dir: str, width: int = 1) -> DataFrame:
+def temperature_day_night_share(spark: SparkSession, tables_dir: str, width: int = 1, by: Sequence[str] = ()) -> DataFrame:
     """Distinct reading times per temperature bucket and day/night, as % of all leaves (treemap)."""
-    return temperature_day_night_share_of(timed_readings(spark, tables_dir), width)
+    return temperature_day_night_share_of(timed_readings(spark, tables_dir, by), width, by)
 
 
-def temperature_humidity_grid_of(readings: DataFrame, temp_width: float = 1, humidity_width: float = 5) -> DataFrame:
+def temperature_humidity_grid_of(
+    readings: DataFrame, temp_width: float = 1, humidity_width: float = 5, by: Sequence[str] = ()
+) -> DataFrame:
     cells = histogram(
-        readings, {"temperature_c": temp_width, "humidity_pct": humidity_width}, [F.count_distinct("ts").alias("n_timestamps")]
+        readings, {"temperature_c": temp_width, "humidity_pct": humidity_width}, [F.count_distinct("ts").alias("n_timestamps")], by
     )
     return cells.select(
+        *by,
         F.col("temperature_c_bucket").alias("temp_bucket"), F.col("humidity_pct_bucket").alias("humidity_bucket"), "n_timestamps"
     )
 
 
 def temperature_humidity_grid(
-    spark: SparkSession, tables_dir: str, temp_width: float = 1, humidity_width: float = 5
+    spark: SparkSession, tables_dir: str, temp_width: float = 1, humidity_width: float = 5, by: Sequence[str] = ()
 ) -> DataFrame:
     """Histogram of raw temperature against humidity, distinct reading times per cell (heatmap)."""
-    return temperature_humidity_grid_of(timed_readings(spark, tables_dir), temp_width, humidity_width)
+    return temperature_humidity_grid_of(timed_readings(spark, tables_dir, by), temp_width, humidity_width, by)
 
 
-def season_counts(readings: DataFrame, width: int = 1, top: int = 3) -> DataFrame:
+def season_counts(readings: DataFrame, width: int = 1, top: int = 3, by: Sequence[str] = ()) -> DataFrame:
     labelled = with_labels(readings, day_night=False)
     bucket = (F.floor(F.col("temp_bin") / F.lit(width)) * F.lit(width)).cast("bigint")
-    counts = labelled.groupBy(bucket.alias("temp_bucket"), "season").agg(F.count("*").alias("n"))
-    return top_terms_other(counts, ["temp_bucket"], "season", "n", top)
+    counts = labelled.groupBy(*by, bucket.alias("temp_bucket"), "season").agg(F.count("*").alias("n"))
+    return top_terms_other(counts, [*by, "temp_bucket"], "season", "n", top)
 
 
-def season_distribution(spark: SparkSession, tables_dir: str, width: int = 1, top: int = 3) -> DataFrame:
+def season_distribution(
+    spark: SparkSession, tables_dir: str, width: int = 1, top: int = 3, by: Sequence[str] = ()
+) -> DataFrame:
     """Readings per temperature bucket for its top seasons, the rest as Other (stacked bar)."""
-    return season_counts(timed_readings(spark, tables_dir), width, top).select("temp_bucket", "season", "n")
+    return season_counts(timed_readings(spark, tables_dir, by), width, top, by).select(*by, "temp_bucket", "season", "n")
 
 
-def season_distribution_pct(spark: SparkSession, tables_dir: str, width: int = 1, top: int = 3) -> DataFrame:
+def season_distribution_pct(
+    spark: SparkSession, tables_dir: str, width: int = 1, top: int = 3, by: Sequence[str] = ()
+) -> DataFrame:
     """As ``season_distribution`` with each count as a percentage of its bucket (100% bar)."""
-    counts = season_counts(timed_readings(spark, tables_dir), width, top)
-    return counts.withColumn("pct", share("n", ["temp_bucket"])).select(
-        "temp_bucket", "season", "n", "pct"
+    counts = season_counts(timed_readings(spark, tables_dir, by), width, top, by)
+    return counts.withColumn("pct", share("n", [*by, "temp_bucket"])).select(
+        *by, "temp_bucket", "season", "n", "pct"
     )
 
 
-def yearly_season_of(readings: DataFrame, metric: str) -> DataFrame:
+def yearly_season_of(readings: DataFrame, metric: str, by: Sequence[str] = ()) -> DataFrame:
     labelled = with_labels(readings, day_night=False)
     agg = {
         "max": F.max("temp_bin").alias("max_temp_bin"),
         "median": F.median("temp_bin").alias("median_temp_bin"),
         "min": F.min("temp_bin").alias("min_temp_bin"),
     }[metric]
-    return labelled.groupBy("year", "season").agg(agg)
+    return labelled.groupBy(*by, "year", "season").agg(agg)
 
 
-def yearly_season_max(spark: SparkSession, tables_dir: str) -> DataFrame:
+def yearly_season_max(spark: SparkSession, tables_dir: str, by: Sequence[str] = ()) -> DataFrame:
     """Highest temperature bin in each season of each calendar year."""
-    return yearly_season_of(timed_readings(spark, tables_dir), "max")
+    return yearly_season_of(timed_readings(spark, tables_dir, by), "max", by)
 
 
-def yearly_season_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+def yearly_season_median(spark: SparkSession, tables_dir: str, by: Sequence[str] = ()) -> DataFrame:
     """Median temperature bin in each season of each calendar year."""
-    return yearly_season_of(timed_readings(spark, tables_dir), "median")
+    return yearly_season_of(timed_readings(spark, tables_dir, by), "median", by)
 
 
-def yearly_season_min(spark: SparkSession, tables_dir: str) -> DataFrame:
+def yearly_season_min(spark: SparkSession, tables_dir: str, by: Sequence[str] = ()) -> DataFrame:
     """Lowest temperature bin in each season of each calendar year."""
-    return yearly_season_of(timed_readings(spark, tables_dir), "min")
+    return yearly_season_of(timed_readings(spark, tables_dir, by), "min", by)
 
 
 

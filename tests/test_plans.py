@@ -95,3 +95,18 @@ def test_anomaly_scores_match_pandas(spark, data_dir):
     merged = got.set_index("reading_id")["score"].reindex(raw["reading_id"]).to_numpy()
     assert np.allclose(merged, expected.to_numpy(), atol=1e-9)
     assert set(got.loc[got["temperature_c"].isin([-40.0, 85.0]), "reason"]) <= {"glitch_value"}
+
+
+@pytest.mark.parametrize("panel", ["yearly_season_median", "season_distribution_pct", "climate_trend",
+                                   "temperature_day_night_share", "current_conditions", "temperature_humidity_grid"])
+def test_panels_by_device_equal_one_device_alone(spark, data_dir, scratch_dir, panel):
+    tables = f"{data_dir}/odd"
+    device = "5E2D41F08A6B"
+    # A folder holding only that device's readings, to run the pooled panel on.
+    one = f"{scratch_dir}/one"
+    spark.read.parquet(f"{tables}/readings_archive.parquet").filter(F.col("device_id") == device).write.parquet(
+        f"{one}/readings_archive.parquet"
+    )
+    pooled = getattr(dashboard, panel)(spark, one)
+    grouped = getattr(dashboard, panel)(spark, tables, by=["device_id"]).filter(F.col("device_id") == device)
+    assert sorted(grouped.drop("device_id").collect(), key=repr) == sorted(pooled.collect(), key=repr)
