@@ -110,3 +110,36 @@ def test_panels_by_device_equal_one_device_alone(spark, data_dir, scratch_dir, p
     pooled = getattr(dashboard, panel)(spark, one)
     grouped = getattr(dashboard, panel)(spark, tables, by=["device_id"]).filter(F.col("device_id") == device)
     assert sorted(grouped.drop("device_id").collect(), key=repr) == sorted(pooled.collect(), key=repr)
+
+
+def test_approximate_distinct_times_within_tolerance(spark, data_dir):
+    from meteoflux.operators.enrich import with_labels
+
+    tables = f"{data_dir}/sf0.01"
+    got = archive.approx_distinct_timestamps(spark, tables)
+    timed = spark.read.parquet(f"{tables}/readings_archive.parquet").filter("ts is not null").select("ts", "temperature_c")
+    exact = with_labels(timed, day_night=False).groupBy("temp_bin", "season").agg(F.count_distinct("ts").alias("e"))
+    rows = got.join(exact, ["temp_bin", "season"], "full").collect()
+    for r in rows:
+        limit = 1 if r.e < 50 else 0.02 * r.e
+        assert abs(r.n_timestamps_approx - r.e) <= limit, r
+
+
+def test_approximate_percentiles_within_rank_error(spark, data_dir):
+    import bisect
+
+    tables = f"{data_dir}/odd"
+    got = {(r.device_id, r.month): r for r in archive.approx_monthly_percentiles(spark, tables).collect()}
+    timed = spark.read.parquet(f"{tables}/readings_archive.parquet").filter("ts is not null")
+    groups = timed.groupBy("device_id", F.date_trunc("month", "ts").alias("month")).agg(
+        F.sort_array(F.collect_list("temperature_c")).alias("v")
+    ).collect()
+    assert len(groups) == len(got)
+    for g in groups:
+        values, row = g.v, got[(g.device_id, g.month)]
+        n = len(values)
+        for p in (5, 25, 50, 75, 95):
+            x = row[f"p{p:02d}"]
+            lo, hi = bisect.bisect_left(values, x), bisect.bisect_right(values, x)
+            target = p / 100 * n
+            assert x in values and lo - max(1, 0.01 * n) <= target <= hi + max(1, 0.01 * n)
