@@ -143,3 +143,28 @@ def test_approximate_percentiles_within_rank_error(spark, data_dir):
             lo, hi = bisect.bisect_left(values, x), bisect.bisect_right(values, x)
             target = p / 100 * n
             assert x in values and lo - max(1, 0.01 * n) <= target <= hi + max(1, 0.01 * n)
+
+
+def test_nearest_outdoor_pairs_equal_brute_force(spark, data_dir):
+    import math
+
+    from meteoflux.plans.insulation import nearest_outdoor
+
+    devices = spark.read.parquet(f"{data_dir}/sf0.1/devices.parquet")
+    got = {r.device_id: (r.outdoor_id, r.distance_km) for r in nearest_outdoor(devices, 80.0).collect()}
+    rows = [r for r in devices.collect() if r.lat is not None and r.lon is not None]
+
+    def km(a, b):
+        p1, p2 = math.radians(a.lat), math.radians(b.lat)
+        h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(b.lon - a.lon) / 2) ** 2
+        return 2 * 6371.0 * math.asin(min(1.0, math.sqrt(h)))
+
+    expected = {}
+    for d in rows:
+        if d.model == "TH-Outdoor":
+            continue
+        best = min(((km(d, o), o.device_id) for o in rows if o.model == "TH-Outdoor"), default=None)
+        if best and best[0] <= 80.0:
+            expected[d.device_id] = (best[1], best[0])
+    assert got.keys() == expected.keys()
+    assert all(got[k][0] == expected[k][0] and abs(got[k][1] - expected[k][1]) < 1e-6 for k in expected)
