@@ -168,3 +168,22 @@ def test_nearest_outdoor_pairs_equal_brute_force(spark, data_dir):
             expected[d.device_id] = (best[1], best[0])
     assert got.keys() == expected.keys()
     assert all(got[k][0] == expected[k][0] and abs(got[k][1] - expected[k][1]) < 1e-6 for k in expected)
+
+
+def test_approximate_medians_within_rank_error(spark, data_dir):
+    import bisect
+
+    tables = f"{data_dir}/odd"
+    got = {(r.device_id, r.month): r for r in archive.approx_monthly_medians(spark, tables).collect()}
+    timed = spark.read.parquet(f"{tables}/readings_archive.parquet").filter("ts is not null")
+    groups = timed.groupBy("device_id", F.date_trunc("month", "ts").alias("month")).agg(
+        F.sort_array(F.collect_list("temperature_c")).alias("t"), F.sort_array(F.collect_list("humidity_pct")).alias("h")
+    ).collect()
+    assert len(groups) == len(got)
+    for g in groups:
+        row = got[(g.device_id, g.month)]
+        assert row.n == len(g.t)
+        for values, x in ((g.t, row.median_temp), (g.h, row.median_humidity)):
+            n, slack = len(values), max(1, 0.01 * len(values))
+            lo, hi = bisect.bisect_left(values, x), bisect.bisect_right(values, x)
+            assert x in values and lo - slack <= n / 2 <= hi + slack
