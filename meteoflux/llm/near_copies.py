@@ -28,8 +28,8 @@ from meteoflux.session import materialize
 CHUNK = 1_500_000
 #: Sets compared in one task; larger groups are cut into blocks, and every two blocks meet.
 BLOCK = 512
-#: Stands for the several sets that a task found to share a shingle.
-_SEVERAL = 0
+#: Place in a chunk that stands for the several sets of it that share a shingle; chunks have fewer sets.
+_SEVERAL = 65535
 #: Shingles are told apart by this many bits between documents.
 _BITS = 48
 _SHORT = np.uint64(64 - _BITS)
@@ -51,18 +51,10 @@ def _unpack(data: bytes) -> np.ndarray:
     return high << np.uint64(32) | mid << np.uint64(16) | low
 
 
-_SENT = pa.schema([("part", pa.int32()), ("shared", pa.bool_()), ("hashes", pa.binary()), ("owners", pa.binary()), ("keys", pa.binary()), ("sizes", pa.binary())])
-_SENT_DDL = "part int, shared boolean, hashes binary, owners binary, keys binary, sizes binary"
-
-
-def _rows(parts: int, place: np.ndarray, shared: bool, hashes: np.ndarray, keys: np.ndarray, sizes: np.ndarray) -> Iterator[tuple]:
-    """One row per part: its hashes in ascending order, each with the set that holds it."""
-    order = np.lexsort((hashes, place))
-    cuts = np.searchsorted(place[order], np.arange(parts + 1))
-    for part in np.flatnonzero(np.diff(cuts)):
-        rows = order[cuts[part] : cuts[part + 1]]
-        own, first, owner = np.unique(keys[rows], return_index=True, return_inverse=True)
-        yield (int(part), shared, _pack(hashes[rows]), owner.astype("<u4" if len(own) > 65535 else "<u2").tobytes(), own.tobytes(), sizes[rows][first].tobytes())
+_SENT = pa.schema([("part", pa.int32()), ("kind", pa.int32()), ("chunk", pa.int64()), ("first", pa.binary()), ("second", pa.binary())])
+_SENT_DDL = "part int, kind int, chunk long, first binary, second binary"
+#: Kinds of rows: shingles that a chunk asks about, shingles known to be shared, and a chunk's set keys and sizes.
+_ASKED, _SHARED, _NAMES = 0, 1, 2
 
 
 def _batch(rows: Iterable[tuple]) -> pa.RecordBatch:
@@ -70,14 +62,11 @@ def _batch(rows: Iterable[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(_SENT)], schema=_SENT)
 
 
-def _read(table: pa.Table) -> tuple[np.ndarray, ...]:
-    """Hash, set key and set size of every shingle in ``table``."""
-    out = []
-    for _, _, hashes, owners, keys, sizes in zip(*(c.to_pylist() for c in table.columns)):
-        keys, h = np.frombuffer(keys, np.int64), _unpack(hashes)
-        owner = np.frombuffer(owners, "<u4" if len(keys) > 65535 else "<u2")
-        out.append((h, keys[owner], np.frombuffer(sizes, np.int32)[owner]))
-    return tuple(np.concatenate(c) for c in zip(*out))
+def _read(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes in ``table`` and their sets, numbered by row and place in the chunk."""
+    packed, owners = (table.column(c).to_pylist() for c in ("first", "second"))
+    sets = [np.frombuffer(o, "<u2").astype(np.int64) + (i << 16) for i, o in enumerate(owners)]
+    return np.concatenate([_unpack(h) for h in packed]), np.concatenate(sets)
 
 
 def _first_of_runs(*columns: np.ndarray) -> np.ndarray:
@@ -88,14 +77,12 @@ def _first_of_runs(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
-def _held_twice(hashes: np.ndarray, keys: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The rows in order of hash and key without repeats, and whether another set holds the hash too."""
-    order = np.lexsort((keys, hashes))
-    hashes, keys, sizes = hashes[order], keys[order], sizes[order]
-    once = _first_of_runs(hashes, keys)
-    hashes, keys, sizes = hashes[once], keys[once], sizes[once]
+def _held_twice(hashes: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Hashes in order with their sets, and whether another set holds the hash too."""
+    order = np.lexsort((sets, hashes))
+    hashes, sets = hashes[order], sets[order]
     first = _first_of_runs(hashes)
-    return hashes, keys, sizes, ~first | ~np.r_[first[1:], True]
+    return hashes, sets, ~first | ~np.r_[first[1:], True][: len(first)]
 
 
 def shared_sets(df: DataFrame, text: str) -> DataFrame:
@@ -104,26 +91,27 @@ def shared_sets(df: DataFrame, text: str) -> DataFrame:
     Each task settles by itself which shingles several of its sets share, and
     asks about every other one, so that a shingle found everywhere costs a row
     per task and not one per document.  Sets with too many shingles of their own
-    are dropped: they cannot have a partner.
+    are dropped: they cannot have a partner.  Copies of one set in different
+    tasks count as sharing, so such a set may come more than once.
     """
-    parts = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def by_hash(h: np.ndarray) -> np.ndarray:
-        return (h // np.uint64((1 << _BITS) // parts + 1)).astype(np.int64)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = 2 * tasks
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, np.ndarray] = {}
         n = 0
 
         def send() -> pa.RecordBatch:
-            size = np.array([len(s) for s in held.values()], dtype=np.int32)
-            every = np.concatenate(list(held.values())) >> _SHORT
-            hashes, keys, sizes, twice = _held_twice(every, np.repeat(np.array(list(held), dtype=np.int64), size), np.repeat(size, size))
-            rows = [*_rows(parts, keys[twice] % parts, True, hashes[twice], keys[twice], sizes[twice])]
-            marks = np.unique(hashes[twice])
-            asked = np.r_[hashes[~twice], marks]
-            rows += _rows(parts, by_hash(asked), False, asked, np.r_[keys[~twice], np.full(len(marks), _SEVERAL)],
-                          np.r_[sizes[~twice], np.zeros(len(marks), np.int32)])
+            keys, size = np.array(list(held), dtype=np.int64), np.array([len(s) for s in held.values()], dtype=np.int32)
+            chunk = set_key(keys.view(np.uint64))
+            hashes, sets, twice = _held_twice(np.concatenate(list(held.values())) >> _SHORT, np.repeat(np.arange(len(keys)), size))
+            rows = [(chunk % tasks, _NAMES, chunk, keys.tobytes(), size.tobytes()),
+                    (chunk % tasks, _SHARED, chunk, _pack(hashes[twice]), sets[twice].astype("<u2").tobytes())]
+            asked = ~twice | _first_of_runs(hashes)
+            hashes, sets = hashes[asked], np.where(twice, _SEVERAL, sets)[asked].astype("<u2")
+            width = (1 << _BITS) // parts + 1
+            cuts = np.searchsorted(hashes, np.arange(parts + 1, dtype=np.uint64) * np.uint64(width))
+            rows += [(i, _ASKED, chunk, _pack(hashes[a:b]), sets[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
             return _batch(rows)
 
         for batch in text_slices(batches, "text"):
@@ -131,35 +119,43 @@ def shared_sets(df: DataFrame, text: str) -> DataFrame:
                 if len(s) and (key := set_key(s)) not in held:
                     held[key] = s
                     n += len(s)
-            if n >= CHUNK:
-                yield send()
-                held, n = {}, 0
+                    if n >= CHUNK or len(held) == _SEVERAL:
+                        yield send()
+                        held, n = {}, 0
         if held:
             yield send()
 
     def answer(group: pa.Table) -> pa.Table:
-        settled = group.filter(group.column("shared"))
-        asked = group.filter(pc.invert(group.column("shared")))
+        asked = pc.equal(group.column("kind"), _ASKED)
+        known, asked = group.filter(pc.invert(asked)), group.filter(asked)
         if not len(asked):
-            return settled
-        hashes, keys, sizes, twice = _held_twice(*_read(asked))
-        told = twice & (keys != _SEVERAL)
-        hits = _rows(parts, keys[told] % parts, True, hashes[told], keys[told], sizes[told])
-        return pa.concat_tables([settled, pa.Table.from_batches([_batch(hits)])])
+            return known
+        hashes, sets, twice = _held_twice(*_read(asked))
+        told = twice & (sets & 65535 != _SEVERAL)
+        hashes, sets = hashes[told], sets[told]
+        order = np.argsort(sets >> 16, kind="stable")
+        hashes, sets = hashes[order], sets[order]
+        cuts = np.searchsorted(sets >> 16, np.arange(len(asked) + 1))
+        hits = [(c % tasks, _SHARED, c, _pack(hashes[a:b]), (sets[a:b] & 65535).astype("<u2").tobytes())
+                for c, a, b in zip(asked.column("chunk").to_pylist(), cuts, cuts[1:]) if a < b]
+        return pa.concat_tables([known, pa.Table.from_batches([_batch(hits)])])
 
     def gather(group: pa.Table) -> pa.Table:
-        hashes, keys, sizes = _read(group)
-        order = np.lexsort((hashes, keys))
-        hashes, keys, sizes = hashes[order], keys[order], sizes[order]
-        once = _first_of_runs(keys, hashes)
-        hashes, keys, sizes = hashes[once], keys[once], sizes[once]
-        starts = np.flatnonzero(_first_of_runs(keys))
-        held = np.diff(np.r_[starts, len(keys)])
-        size = sizes[starts]
-        may = size - held <= size // 4
-        values = hashes[np.repeat(may, held)].astype(np.int64)
-        lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(held[may])].astype(np.int32)), pa.array(values))
-        return pa.table([pa.array(keys[starts][may]), pa.array(size[may]), lists], ["key", "n", "shared"])
+        keys, sizes, lists = [], [], []
+        for chunk in pc.unique(group.column("chunk")):
+            rows = group.filter(pc.equal(group.column("chunk"), chunk))
+            names = rows.filter(pc.equal(rows.column("kind"), _NAMES))
+            hashes, sets = _read(rows.filter(pc.equal(rows.column("kind"), _SHARED)))
+            sets &= 65535
+            order = np.lexsort((hashes, sets))
+            hashes, sets = hashes[order], sets[order]
+            key, size = (np.frombuffer(names.column(c)[0].as_py(), kind) for c, kind in (("first", np.int64), ("second", np.int32)))
+            held = np.bincount(sets, minlength=len(key))
+            may = (size - held <= size // 4) & (held > 0)
+            keys.append(key[may])
+            sizes.append(size[may])
+            lists.append(pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(held[may])].astype(np.int32)), pa.array(hashes[may[sets]].astype(np.int64))))
+        return pa.table([pa.array(np.concatenate(keys)), pa.array(np.concatenate(sizes)), pa.chunked_array(lists)], ["key", "n", "shared"])
 
     asked = spread(df.select(F.col(text).alias("text"))).mapInArrow(ask, _SENT_DDL)
     answered = asked.groupBy("part").applyInArrow(answer, _SENT_DDL)
@@ -253,7 +249,8 @@ def set_links(sets: DataFrame) -> DataFrame:
         keys, sizes = group.column("key").to_numpy(), group.column("n").to_numpy().astype(np.int64)
         lists = group.column("shared").combine_chunks()
         ends, values = lists.offsets.to_numpy(), lists.values.to_numpy()
-        order = np.lexsort((keys, keys != group.column("hub")[0].as_py()))
+        _, first = np.unique(keys, return_index=True)  # a set may come from several tasks
+        order = first[np.argsort(keys[first] != group.column("hub")[0].as_py(), kind="stable")]
         links = links_within(keys[order], sizes[order], [values[ends[i] : ends[i + 1]] for i in order])
         return pa.table([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
