@@ -157,7 +157,7 @@ class BpeCodec:
         self.normalize = own.normalizer.normalize_str if own.normalizer else str
         self.words = own.pre_tokenizer.pre_tokenize_str
         letters = string.ascii_letters
-        self.plain_letters = [w for w, _ in self.words(self.normalize(letters))] == [letters.lower()]
+        self.plain_letters = [w for w, _ in self.words(self.normalize(letters + ".,"))] == [letters.lower(), ".,"]
         self.rules = MergeRules(model["vocab"], model["merges"], model["end_of_word_suffix"] or "")
         self.names = {i: t for t, i in model["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -175,9 +175,12 @@ class BpeCodec:
         end = _END if self.rules.suffix else ""
         plans, special, ids_of = [], self.special, self.tokens
         for piece in pieces:
-            if self.plain_letters and piece.isascii() and piece.isalpha():
-                plans.append([piece.lower() + end])
-                continue
+            if self.plain_letters and piece.isascii():
+                letters = piece.rstrip(".,")
+                if letters.isalpha():  # most pieces: the library need not be asked
+                    marks = piece[len(letters) :]
+                    plans.append([letters.lower() + end, marks + end] if marks else [letters.lower() + end])
+                    continue
             plan = []
             for part in self.special_pattern.split(piece) if self.special_pattern and "<" in piece else [piece]:
                 if part in special:

@@ -47,4 +47,4 @@ def in_order(df: DataFrame, key: list[Column], ring: bool = False) -> DataFrame:
     own = F.array(F.struct(F.col("_range").alias("_to"), F.lit(OWN).alias("_side")))
     placed = found.withColumn("_place", F.explode(F.when(F.col("_copies").isNull(), own).otherwise(F.concat(own, F.col("_copies")))))
     placed = placed.withColumns({"_range": F.col("_place._to"), "_edge": F.col("_place._side")}).drop("_place", "_copies", "_of", "_at")
-    return placed.repartition(tasks, "_range").sortWithinPartitions("_range", "_edge", "_key").drop("_key")
+    return placed.repartitionByRange(tasks, "_range").sortWithinPartitions("_range", "_edge", "_key").drop("_key")
