@@ -173,21 +173,24 @@ def add_day_night_at_site(
 
     The site's sunrise and sunset for every solar day from 1900 to 2199 form a
     small table that is broadcast and joined on the solar day, which costs
-    about a third of evaluating the solar equations on every row.  That span
-    is where the low-precision equations keep their stated accuracy; a time
-    outside it is labelled ``unknown``, like a time without a sunrise.
+    about a third of evaluating the solar equations on every row.  Only times
+    outside that span are put through the equations one by one.
     """
-    lon_c = F.lit(float(lon))
+    lat_c, lon_c = F.lit(float(lat)), F.lit(float(lon))
     table = F.broadcast(sun_table(df.sparkSession, lat, lon))
     keyed = df.withColumn("__day_n", solar_day_number(F.col(ts), lon_c))
     joined = keyed.join(table, "__day_n", "left")
-    rise, set_ = F.col("__day_rise"), F.col("__day_set")
+    # a NULL day makes the equations skip the rows that the table answers
+    outside = F.when(~F.col("__day_n").between(TABLE_FIRST_DAY, TABLE_LAST_DAY), F.col("__day_n"))
+    joined = add_sun_events(joined.withColumn("__day_x", outside), "__day_x", lat_c, lon_c, "__day_x_rise", "__day_x_set")
+    rise, set_ = F.coalesce("__day_rise", "__day_x_rise"), F.coalesce("__day_set", "__day_x_set")
     label = (
         F.when(F.col(ts).isNull() | rise.isNull() | set_.isNull(), F.lit(UNKNOWN))
         .when(F.col(ts).between(rise, set_), F.lit(DAY))
         .otherwise(F.lit(NIGHT))
     )
-    return joined.withColumn(out, label).drop("__day_n", "__day_rise", "__day_set")
+    added = [c for c in joined.columns if c.startswith("__day_")]
+    return joined.withColumn(out, label).drop(*added)
 
 
 def day_night(df: DataFrame, ts: str = "ts") -> DataFrame:

@@ -41,7 +41,7 @@ def time_bucket(ts: Column, interval: str = "month") -> Column:
 def interval_literal(interval: str) -> str:
     """The ``sequence`` step of an interval, for generating empty buckets."""
     count, unit = parse_interval(interval)
-    return f"{count} {unit}"
+    return f"{3 * count} month" if unit == "quarter" else f"{count} {unit}"
 
 
 def decimal_floor(value: Column, width: float) -> Column:

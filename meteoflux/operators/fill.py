@@ -17,38 +17,30 @@ def fill_linear(
 ) -> DataFrame:
     """One row per bucket from each series' first to last non-empty bucket.
 
-    ``df`` holds one aggregated row per (keys, bucket).  Buckets are generated
-    with ``sequence(first, last, interval step)`` (``step`` such as ``'1 month'``
-    or ``'1 hour'``).  An empty bucket gets each value interpolated linearly in
-    bucket start time between the nearest non-empty buckets before and after,
-    and ``is_filled`` true.  There is no extrapolation.  Windows partition by the
-    series keys over aggregated buckets, whose number is bounded by the time
-    span, not by the number of readings.
+    ``df`` holds one aggregated row per (keys, bucket); a NULL key is a series
+    like any other.  ``step`` is an interval such as ``'1 month'`` or
+    ``'1 hour'``.  Each bucket also stands for the empty ones up to the next,
+    which get every value interpolated linearly in bucket start time between the
+    nearest known ones before and after, and ``is_filled`` true.  There is no
+    extrapolation.  Windows partition by the series keys over aggregated
+    buckets, whose number is bounded by the time span, not by the readings.
     """
-    bounds = df.groupBy(*keys).agg(F.min(bucket).alias("__lo"), F.max(bucket).alias("__hi"))
-    spine = bounds.select(
-        *keys, F.explode(F.expr(f"sequence(__lo, __hi, interval {step})")).alias(bucket)
-    )
-    present = df.withColumn("__present", F.lit(True))
-    joined = spine.join(present, list(keys) + [bucket], "left")
-    t = F.unix_micros(F.col(bucket)).cast("double")
-    before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, 0)
+    upward = Window.partitionBy(*keys).orderBy(bucket)
+    so_far = upward.rowsBetween(Window.unboundedPreceding, 0)
     # The next known value is a running frame over descending buckets: a frame
     # reaching to unbounded following would be re-evaluated for every row.
-    after = Window.partitionBy(*keys).orderBy(F.col(bucket).desc()).rowsBetween(Window.unboundedPreceding, 0)
-    out = joined
+    later = Window.partitionBy(*keys).orderBy(F.col(bucket).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    around = {"__next": F.lead(bucket).over(upward)}
     for v in values:
-        known_t = F.when(F.col(v).isNotNull(), t)
-        out = out.withColumns(
-            {
-                f"__{v}_pv": F.last(v, ignorenulls=True).over(before),
-                f"__{v}_pt": F.last(known_t, ignorenulls=True).over(before),
-                f"__{v}_nv": F.last(v, ignorenulls=True).over(after),
-                f"__{v}_nt": F.last(known_t, ignorenulls=True).over(after),
-            }
-        )
-        pv, pt, nv, nt = (F.col(f"__{v}_{k}") for k in ("pv", "pt", "nv", "nt"))
-        interpolated = pv + (nv - pv) * F.try_divide(t - pt, nt - pt)
-        out = out.withColumn(v, F.coalesce(F.col(v), interpolated))
-    out = out.withColumn("is_filled", F.col("__present").isNull())
-    return out.drop(*[c for c in out.columns if c.startswith("__")])
+        known = F.when(F.col(v).isNotNull(), F.struct(F.col(v).cast("double").alias("v"), F.unix_micros(F.col(bucket)).cast("double").alias("t")))
+        around |= {f"__{v}_before": F.last(known, ignorenulls=True).over(so_far), f"__{v}_after": F.last(known, ignorenulls=True).over(later)}
+    stretch = F.when(F.col("__next").isNull(), F.array(bucket)).otherwise(
+        F.filter(F.expr(f"sequence(`{bucket}`, __next, interval {step})"), lambda b: b < F.col("__next")))
+    out = df.withColumns(around).withColumn("__bucket", F.explode(stretch))
+    out = out.withColumn("is_filled", F.col("__bucket") != F.col(bucket))
+    t = F.unix_micros(F.col("__bucket")).cast("double")
+    for v in values:
+        before, after = F.col(f"__{v}_before"), F.col(f"__{v}_after")
+        between = before["v"] + (after["v"] - before["v"]) * F.try_divide(t - before["t"], after["t"] - before["t"])
+        out = out.withColumn(v, F.when(~F.col("is_filled") & F.col(v).isNotNull(), F.col(v)).otherwise(between))
+    return out.withColumn(bucket, F.col("__bucket")).select(*keys, bucket, *values, "is_filled")

@@ -10,19 +10,37 @@ from pyspark.sql import functions as F
 from meteoflux.operators.enrich import with_labels
 
 
-def between(df: DataFrame, start: str, end: str, ts: str = "ts") -> DataFrame:
-    """Rows with ``start <= ts < end`` (UTC texts); a NULL time never matches.
+def _in_range(df: DataFrame, ts: str, start: Column | None, end: Column | None) -> DataFrame:
+    """Rows with ``start <= ts < end``; a missing bound is open, and a NULL time never matches.
 
-    A plain comparison on the stored column, so it reaches the parquet scan as a
-    pushed filter and prunes row groups by their time statistics.
+    Plain comparisons on the stored column reach the parquet scan as pushed
+    filters.  Stored readings also carry the UTC ``year`` and ``month`` of their
+    time, by which their tables are partitioned: bounds on those let the scan
+    skip whole partitions.
     """
-    return df.filter((F.col(ts) >= F.to_timestamp(F.lit(start))) & (F.col(ts) < F.to_timestamp(F.lit(end))))
+    df = df.filter(F.col(ts).isNotNull())
+    partitioned = {"year", "month"} <= set(df.columns)
+    months = F.col("year") * 12 + F.col("month") if partitioned else None
+    month_of = lambda t: F.year(t) * 12 + F.month(t)
+    if start is not None:
+        df = df.filter(F.col(ts) >= start)
+        df = df.filter(months >= month_of(start)) if partitioned else df
+    if end is not None:
+        df = df.filter(F.col(ts) < end)
+        df = df.filter(months <= month_of(end)) if partitioned else df
+    return df
+
+
+def between(df: DataFrame, start: str | None = None, end: str | None = None, ts: str = "ts") -> DataFrame:
+    """Rows with ``start <= ts < end`` (UTC texts); without a bound, that side is open."""
+    instant = lambda t: None if t is None else F.to_timestamp(F.lit(t))
+    return _in_range(df, ts, instant(start), instant(end))
 
 
 def last(df: DataFrame, duration: str, now: str, ts: str = "ts") -> DataFrame:
     """Rows of the ``duration`` (such as ``'7 days'``) before an explicit ``now``, never the clock."""
     end = F.to_timestamp(F.lit(now))
-    return df.filter((F.col(ts) >= end - F.expr(f"interval {duration}")) & (F.col(ts) < end))
+    return _in_range(df, ts, end - F.expr(f"interval {duration}"), end)
 
 
 def where(

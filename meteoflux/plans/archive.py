@@ -198,7 +198,7 @@ def late_readings(spark: SparkSession, tables_dir: str, late_after_hours: float
     )
 
 
-# Default range of ``readings_between``: the live-feed period of the archive.
+# Range of ``readings_between`` when it is called without any: the live-feed period of the archive.
 DEFAULT_START = "2024-09-10 00:00:00"
 DEFAULT_END = "2025-01-01 00:00:00"
 
@@ -214,14 +214,17 @@ def readings_between(
     """Readings with ``start <= ts < end``, or the ``duration`` before an explicit ``now``.
 
     Times are UTC texts such as ``'2024-10-01 00:00:00'``; ``duration`` is an
-    interval such as ``'7 days'``.  The filter reaches the parquet scan.
+    interval such as ``'7 days'``.  With only one bound the other side is open;
+    without any, the live-feed period is taken.  The filter reaches the parquet scan.
     """
     readings = read_archive(spark, tables_dir)
     if duration is not None:
         if now is None:
             raise ValueError("a duration needs an explicit now")
         return last(readings, duration, now).select(*ARCHIVE_COLUMNS)
-    return between(readings, start or DEFAULT_START, end or DEFAULT_END).select(*ARCHIVE_COLUMNS)
+    if start is None and end is None:
+        start, end = DEFAULT_START, DEFAULT_END
+    return between(readings, start, end).select(*ARCHIVE_COLUMNS)
 
 
 def season_year_filter(

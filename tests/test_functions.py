@@ -174,12 +174,11 @@ def test_site_table_lookup_equals_the_equations(spark):
     import random
 
     rng = random.Random(2)
-    # Times across the table span, plus two outside it, which are labelled unknown.
+    # Times across the table's span, plus two that lie outside it.
     stamps = [dt.datetime(1950, 1, 1) + dt.timedelta(seconds=rng.randrange(0, 150 * 365 * 86400)) for _ in range(3000)]
     stamps += [None, dt.datetime(1850, 6, 21, 12), dt.datetime(2250, 12, 21, 3)]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(stamps)], "i int, ts timestamp")
     direct = {r.i: r.day_night for r in add_day_night(df).collect()}
     looked_up = {r.i: r.day_night for r in add_day_night_at_site(df).collect()}
-    outside = {len(stamps) - 2, len(stamps) - 1}
-    assert {i: v for i, v in looked_up.items() if i not in outside} == {i: v for i, v in direct.items() if i not in outside}
-    assert all(looked_up[i] == "unknown" for i in outside)
+    assert looked_up == direct
+    assert looked_up[len(stamps) - 2] == "giorno" and looked_up[len(stamps) - 1] == "notte"
