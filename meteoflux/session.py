@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # a JSON object with a repeated field is still one object
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -27,11 +29,13 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for outputs written without an explicit path.
 
     This is the folder named by ``spark.checkpoint.dir`` when the session sets
-    one, else the session's warehouse folder; both are reachable by every
-    executor on a cluster.
+    one.  A local session may go without and uses its warehouse folder; on a
+    cluster that could be a folder of one machine, so the setting is required.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = spark.conf.get("spark.sql.warehouse.dir")
     return path.rstrip("/")
 

@@ -17,11 +17,16 @@ from meteoflux.functions.measures import measure_value, reject_reason
 # both survive and are validated the same way.
 PAYLOAD_SCHEMA = (
     "statusCode STRING, message STRING, "
-    "body STRUCT<temperature: STRING, humidity: STRING>, _corrupt STRING"
+    "body STRING, _corrupt STRING"
 )
+BODY_SCHEMA = "temperature STRING, humidity STRING, _corrupt STRING"
 JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
 
 
+# White space that JSON allows around a value.
+JSON_SPACE = " \t\n\r"
+
+
 def parse_json_object(text: Column, schema: str) -> Column:
     """Struct of ``text`` parsed with ``schema`` (which must hold ``_corrupt``)."""
     return F.from_json(text, schema, JSON_OPTIONS)
@@ -33,7 +38,7 @@ def is_json_object(text: Column, parsed: Column) -> Column:
         text.isNotNull()
         & parsed.isNotNull()
         & parsed.getField("_corrupt").isNull()
-        & F.ltrim(text).startswith("{")
+        & F.ltrim(text, F.lit(JSON_SPACE)).startswith("{")
     )
 
 
@@ -46,8 +51,11 @@ def normalize_api(responses: DataFrame, payload: str = "payload", received_at: s
     """
     staged = responses.withColumn("__p", parse_json_object(F.col(payload), PAYLOAD_SCHEMA))
     ok = is_json_object(F.col(payload), F.col("__p"))
-    temperature_raw = F.col("__p.body.temperature")
-    humidity_raw = F.col("__p.body.humidity")
+    # the body is read apart, so that one which is not an object only lacks its measures
+    body = F.col("__p.body")
+    staged = staged.withColumn("__b", F.when(F.ltrim(body, F.lit(JSON_SPACE)).startswith("{"), parse_json_object(body, BODY_SCHEMA)))
+    temperature_raw = F.col("__b.temperature")
+    humidity_raw = F.col("__b.humidity")
     staged = staged.withColumns(
         {
             "ts": F.date_trunc("second", F.col(received_at)),
@@ -56,7 +64,7 @@ def normalize_api(responses: DataFrame, payload: str = "payload", received_at: s
         }
     )
     reason = reject_reason(ok, temperature_raw, humidity_raw, F.col("temperature_c"), F.col("humidity_pct"))
-    return staged.withColumn("reject_reason", reason).drop("__p")
+    return staged.withColumn("reject_reason", reason).drop("__p", "__b")
 
 
 def payload_kind(payload: Column) -> Column:
