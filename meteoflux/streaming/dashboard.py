@@ -4,7 +4,7 @@ After each micro-batch is written to the readings sink, the ten panels are
 recomputed from the sink and written under that batch's id, so a reader always
 finds a complete set of panels for the latest finished batch.  Recomputation
 reads only the three measures of the sink, with the same plans as the batch
-panels.  ``every`` throttles refreshes to every n-th batch for large sinks.
+panels.  For a large sink, a trigger with a longer interval refreshes less often.
 """
 
 from __future__ import annotations
@@ -36,7 +36,6 @@ def start_dashboard_refresh(
     panels_path: str,
     checkpoint: str,
     trigger: dict | None = None,
-    every: int = 1,
     interval: str = "month",
 ) -> StreamingQuery:
     """Enrich the topic stream and refresh every panel after each written batch."""
@@ -46,8 +45,7 @@ def start_dashboard_refresh(
 
     def write_and_refresh(batch: DataFrame, batch_id: int) -> None:
         write(batch, batch_id)
-        if batch_id % every == 0:
-            refresh_panels(batch.sparkSession, sink, panels_path, batch_id, interval)
+        refresh_panels(batch.sparkSession, sink, panels_path, batch_id, interval)
 
     return _start(messages, write_and_refresh, checkpoint, trigger, None)
 

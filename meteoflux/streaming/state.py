@@ -19,27 +19,32 @@ LATEST_SCHEMA = "key STRING, ts TIMESTAMP, temperature_c DOUBLE, humidity_pct DO
 HOURLY_SCHEMA = "key STRING, hour TIMESTAMP, n BIGINT, min_temp DOUBLE, max_temp DOUBLE, median_temp DOUBLE"
 
 
-def _kept(messages: DataFrame, truncate_to_second: bool = True) -> DataFrame:
-    decoded = decode_messages(messages, truncate_to_second=truncate_to_second)
-    return decoded.filter(F.col("reject_reason").isNull() & F.col("ts").isNotNull())
+def _readings(messages: DataFrame) -> DataFrame:
+    """Decoded messages with ``usable`` for those that hold a timed, valid reading.
+
+    Unusable ones are dropped after aggregating: a filter on parsed columns would
+    move below the parse and repeat it.
+    """
+    decoded = decode_messages(messages)
+    return decoded.withColumn("usable", F.col("reject_reason").isNull() & F.col("ts").isNotNull())
 
 
 def latest_by_key(messages: DataFrame) -> DataFrame:
     """Latest valid reading per key: greatest time, then temperature, then humidity."""
-    best = F.max(F.struct("ts", "temperature_c", "humidity_pct")).alias("__b")
-    return _kept(messages).groupBy("key").agg(best).select(
-        "key", *[F.col(f"__b.{c}").alias(c) for c in ("ts", "temperature_c", "humidity_pct")]
-    )
+    best = F.max(F.when(F.col("usable"), F.struct("ts", "temperature_c", "humidity_pct"))).alias("__b")
+    newest = _readings(messages).groupBy("key").agg(best).filter(F.col("__b").isNotNull())
+    return newest.select("key", *[F.col(f"__b.{c}").alias(c) for c in ("ts", "temperature_c", "humidity_pct")])
 
 
 def hourly_by_key(messages: DataFrame) -> DataFrame:
     """Per key and UTC hour: message count, min, max and exact median temperature."""
-    return _kept(messages).groupBy("key", F.date_trunc("hour", "ts").alias("hour")).agg(
-        F.count("*").alias("n"),
-        F.min("temperature_c").alias("min_temp"),
-        F.max("temperature_c").alias("max_temp"),
-        F.median("temperature_c").alias("median_temp"),
-    )
+    temperature = F.when(F.col("usable"), F.col("temperature_c"))
+    return _readings(messages).groupBy("key", F.date_trunc("hour", "ts").alias("hour")).agg(
+        F.count_if("usable").alias("n"),
+        F.min(temperature).alias("min_temp"),
+        F.max(temperature).alias("max_temp"),
+        F.median(temperature).alias("median_temp"),
+    ).filter("n > 0")
 
 
 def _start_updates(aggregate: DataFrame, path: str, checkpoint: str, trigger: dict | None, attempts: int, delay_s: float) -> StreamingQuery:
