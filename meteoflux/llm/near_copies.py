@@ -86,7 +86,8 @@ def _held_twice(hashes: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def shared_sets(df: DataFrame, text: str) -> DataFrame:
-    """Sets that may have a partner: ``key``, ``n`` (size) and ``shared``, their shingles that other sets hold too.
+    """Sets that may have a partner: ``key``, ``n`` (size), ``shared`` (packed: their shingles that
+    other sets hold too) and ``first``, those of them by which every partner is found.
 
     Each task settles by itself which shingles several of its sets share, and
     asks about every other one, so that a shingle found everywhere costs a row
@@ -141,7 +142,7 @@ def shared_sets(df: DataFrame, text: str) -> DataFrame:
         return pa.concat_tables([known, pa.Table.from_batches([_batch(hits)])])
 
     def gather(group: pa.Table) -> pa.Table:
-        keys, sizes, lists = [], [], []
+        out = []
         for chunk in pc.unique(group.column("chunk")):
             rows = group.filter(pc.equal(group.column("chunk"), chunk))
             names = rows.filter(pc.equal(rows.column("kind"), _NAMES))
@@ -152,14 +153,18 @@ def shared_sets(df: DataFrame, text: str) -> DataFrame:
             key, size = (np.frombuffer(names.column(c)[0].as_py(), kind) for c, kind in (("first", np.int64), ("second", np.int32)))
             held = np.bincount(sets, minlength=len(key))
             may = (size - held <= size // 4) & (held > 0)
-            keys.append(key[may])
-            sizes.append(size[may])
-            lists.append(pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(held[may])].astype(np.int32)), pa.array(hashes[may[sets]].astype(np.int64))))
-        return pa.table([pa.array(np.concatenate(keys)), pa.array(np.concatenate(sizes)), pa.chunked_array(lists)], ["key", "n", "shared"])
+            ends = np.cumsum(held)
+            for i in np.flatnonzero(may).tolist():
+                own = hashes[ends[i] - held[i] : ends[i]]
+                # a partner lacks a quarter of the set at most, its own shingles among them
+                first = own[: int(size[i] // 4 - (size[i] - held[i]) + 1)]
+                out.append((int(key[i]), int(size[i]), first.astype(np.int64), _pack(own)))
+        kinds = (pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.binary())
+        return pa.table([pa.array([x[i] for x in out], kind) for i, kind in enumerate(kinds)], ["key", "n", "first", "shared"])
 
     asked = spread(df.select(F.col(text).alias("text"))).mapInArrow(ask, _SENT_DDL)
     answered = asked.groupBy("part").applyInArrow(answer, _SENT_DDL)
-    return answered.groupBy("part").applyInArrow(gather, "key long, n int, shared array<long>")
+    return answered.groupBy("part").applyInArrow(gather, "key long, n int, first array<long>, shared binary")
 
 
 def similar(common: np.ndarray, a: np.ndarray | int, b: np.ndarray | int) -> np.ndarray:
@@ -234,8 +239,7 @@ def set_links(sets: DataFrame) -> DataFrame:
     form a group around the one with the smallest key; groups over one block
     are dealt out in pairs of blocks.
     """
-    first = F.expr("slice(shared, 1, greatest(0, n div 4 - (n - size(shared)) + 1))")
-    looked_up = sets.select("key", F.explode(first).alias("shingle"))
+    looked_up = sets.select("key", F.explode("first").alias("shingle"))
     hubs = looked_up.groupBy("shingle").agg(F.min("key").alias("hub"), F.max("key").alias("_other")).filter("hub != _other")
     members = looked_up.join(hubs.select("shingle", "hub"), "shingle").select("hub", "key").distinct()
     members = materialize(sets.sparkSession, members, "groups")
@@ -247,14 +251,14 @@ def set_links(sets: DataFrame) -> DataFrame:
 
     def link(group: pa.Table) -> pa.Table:
         keys, sizes = group.column("key").to_numpy(), group.column("n").to_numpy().astype(np.int64)
-        lists = group.column("shared").combine_chunks()
-        ends, values = lists.offsets.to_numpy(), lists.values.to_numpy()
-        _, first = np.unique(keys, return_index=True)  # a set may come from several tasks
-        order = first[np.argsort(keys[first] != group.column("hub")[0].as_py(), kind="stable")]
-        links = links_within(keys[order], sizes[order], [values[ends[i] : ends[i + 1]] for i in order])
+        shared = group.column("shared").to_pylist()
+        order = np.lexsort((keys, keys != group.column("hub")[0].as_py()))
+        links = links_within(keys[order], sizes[order], [_unpack(shared[i]) for i in order])
         return pa.table([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
-    return met.join(sets, "key").groupBy("hub", "i", "j").applyInArrow(link, "a long, b long")
+    # a set may have come from several tasks
+    grouped = sets.join(members.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.first("n").alias("n"), F.first("shared").alias("shared"))
+    return met.join(grouped, "key").groupBy("hub", "i", "j").applyInArrow(link, "a long, b long")
 
 
 def near_copy_classes(df: DataFrame, key: str, text: str) -> DataFrame:
