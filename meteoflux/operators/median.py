@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from meteoflux.session import materialize
 
 ACCURACY = 10_000
+# Up to this many groups, their brackets are sent to every task and the values stay where they are.
+MAX_BROADCAST_GROUPS = 200_000
 
 
 def _join_on(keys: Sequence[str]):
@@ -82,10 +84,11 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, accuracy: int =
     # Both small tables (one row per group) are stored once, because each is
     # read by more than one later step.
     brackets = materialize(spark, brackets, "median_brackets")
-    first = materialize(spark, _locate(values, brackets, keys, value), "median_first_pass")
+    send = F.broadcast if brackets.count() <= MAX_BROADCAST_GROUPS else (lambda df: df)
+    first = materialize(spark, _locate(values, send(brackets), keys, value), "median_first_pass")
     found = first.filter(F.col("median").isNotNull())
     bk, fm = brackets.alias("bk"), found.alias("fm")
     missed = bk.join(fm, _join_on(keys)(bk, fm), "left_anti")
-    retried = _locate(values, missed.select(*keys, "n", F.lit(None).cast("double").alias("lo"),
-                                           F.lit(None).cast("double").alias("hi")), keys, value)
+    unbounded = missed.select(*keys, "n", *[F.lit(None).cast("double").alias(c) for c in ("lo", "hi")])
+    retried = _locate(values, send(unbounded), keys, value)
     return found.unionByName(retried)

@@ -7,6 +7,7 @@ percentiles are exact unless the job is named approximate.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -118,19 +119,29 @@ def approx_monthly_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_timestamps(spark: SparkSession, tables_dir: str, rsd: float = 0.005) -> DataFrame:
-    """Approximate distinct reading times per temperature bin and season (HyperLogLog++)."""
+    """Approximate distinct reading times per temperature bin and season, with relative error ``rsd``.
+
+    Each group keeps one sketch that starts small and grows with the distinct
+    times it sees, up to the size that ``rsd`` needs.
+    """
     labelled = with_labels(_timed(spark, tables_dir).select("ts", "temperature_c"), day_night=False)
-    return labelled.groupBy("temp_bin", "season").agg(
-        F.approx_count_distinct("ts", rsd).alias("n_timestamps_approx")
-    )
+    registers_log2 = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    sketch = F.hll_sketch_agg(F.unix_micros("ts"), registers_log2)
+    return labelled.groupBy("temp_bin", "season").agg(F.hll_sketch_estimate(sketch).alias("n_timestamps_approx"))
 
 
 def device_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per device and UTC day: rows, distinct times, min/median/max of both measures."""
+    """Per device and UTC day: rows, distinct times, min/median/max of both measures.
+
+    Distinct times are counted apart: next to a distinct count, Spark would keep
+    and shuffle the medians' buffers for every single time.
+    """
     readings = _timed(spark, tables_dir).select("device_id", "ts", "temperature_c", "humidity_pct")
-    return readings.groupBy("device_id", F.to_date("ts").alias("day")).agg(
+    times = readings.select("device_id", "ts").distinct().groupBy(
+        F.col("device_id").alias("__device"), F.to_date("ts").alias("__day")
+    ).agg(F.count("*").alias("n_timestamps"))
+    measures = readings.groupBy("device_id", F.to_date("ts").alias("day")).agg(
         F.count("*").alias("n"),
-        F.count_distinct("ts").alias("n_timestamps"),
         F.min("temperature_c").alias("min_temp"),
         F.median("temperature_c").alias("median_temp"),
         F.max("temperature_c").alias("max_temp"),
@@ -138,6 +149,9 @@ def device_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.median("humidity_pct").alias("median_humidity"),
         F.max("humidity_pct").alias("max_humidity"),
     )
+    same = F.col("device_id").eqNullSafe(F.col("__device")) & (F.col("day") == F.col("__day"))
+    columns = measures.columns
+    return measures.join(times, same).select(*columns[:3], "n_timestamps", *columns[3:])
 
 
 IDENTITY = ("device_id", "ts", "temperature_c", "humidity_pct", "source")

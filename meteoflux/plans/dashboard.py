@@ -19,6 +19,7 @@ from meteoflux.functions.bands import gauge_band
 from meteoflux.operators.buckets import interval_literal, time_bucket
 from meteoflux.operators.enrich import with_labels
 from meteoflux.operators.fill import fill_linear
+from meteoflux.operators.filters import between, where
 from meteoflux.operators.histogram import histogram
 from meteoflux.operators.latest import latest
 from meteoflux.operators.shares import share
@@ -157,7 +158,6 @@ def yearly_season_min(spark: SparkSession, tables_dir: str, by: Sequence[str] =
     return yearly_season_of(timed_readings(spark, tables_dir, by), "min", by)
 
 
-
 # The ten panels of the dashboard, each a function of the timed readings.
 PANELS = {
     "climate_trend": lambda r, interval: climate_trend_series(r, interval),
@@ -186,28 +186,15 @@ def dashboard_snapshot(
 ) -> DataFrame:
     """Refresh all ten panels under one time range and filter, writing each panel's result.
 
-    The filtered readings are written once to ``<output>/readings`` and every
-    panel reads that copy, so the archive is scanned once however many panels
-    there are.  Each panel is written to ``<output>/<panel>``.  Returns one row
+    The filtered readings are written once, with their labels, to
+    ``<output>/readings`` and every panel reads that copy, so the archive is
+    scanned and labelled once however many panels there are.  Each panel is written to ``<output>/<panel>``.  Returns one row
     per panel with the number of rows written and the folder.
     """
     from meteoflux.session import new_output_path
 
     out = output_path or new_output_path(spark, "dashboard_snapshot")
-    readings = timed_readings(spark, tables_dir)
-    if start is not None:
-        readings = readings.filter(F.col("ts") >= F.to_timestamp(F.lit(start)))
-    if end is not None:
-        readings = readings.filter(F.col("ts") < F.to_timestamp(F.lit(end)))
-    if seasons or years or day_night:
-        labelled = with_labels(readings)
-        if seasons:
-            labelled = labelled.filter(F.col("season").isin(list(seasons)))
-        if years:
-            labelled = labelled.filter(F.col("year").isin(list(years)))
-        if day_night:
-            labelled = labelled.filter(F.col("day_night").isin(list(day_night)))
-        readings = labelled.select(*MEASURES)
+    readings = where(between(timed_readings(spark, tables_dir), start, end), seasons, years, day_night)
     readings.write.mode("overwrite").parquet(f"{out}/readings")
     shared = spark.read.parquet(f"{out}/readings")
     summaries = []
@@ -224,6 +211,7 @@ def dashboard_snapshot(
         result = result.unionByName(summary)
     return result
 
+
 # Reference SQL (DuckDB, tables registered as views under their names) stating
 # what the panels above return.  Times are taken in UTC explicitly.
 _SEASON_SQL = (
