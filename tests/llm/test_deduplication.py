@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import without_repeated_passages
 from meteoflux.llm.components import connected_components
 from meteoflux.llm.near_copies import near_copy_classes
 from meteoflux.llm.repeated_passages import front_coded, decoded_run, merge_runs, remove_repeats
@@ -117,3 +118,12 @@ def test_merged_runs_are_in_order_with_their_common_beginnings():
         assert common == length
         before = merged[-1]
     assert merged == sorted(s for r in runs for s in r)
+
+
+def test_documents_keep_their_own_replacement_characters(spark):
+    passage = "".join(chr(0x4E00 + i) for i in range(80))  # three bytes each
+    texts = ["a \ufffd b", "x" + passage + "é", "y" + passage + "è", None]
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    got = {r.doc_id: (r.text, r.n_chars) for r in without_repeated_passages(spark, docs, "").collect()}
+    # the two last letters share their first byte, which goes with the passage; the other byte is no character
+    assert got == {0: ("a \ufffd b", 5), 1: ("x", 1), 2: ("y", 1), 3: ("", 0)}
