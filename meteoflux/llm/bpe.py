@@ -46,6 +46,7 @@ class MergeRules:
         pairs = [m.split(" ") if isinstance(m, str) else m for m in merges]
         sides = [(self.ids[mark(a)], self.ids[mark(b)], self.ids[mark(a + b)]) for a, b in pairs]
         self.merged = {(a, b): (r, t) for r, (a, b, t) in enumerate(sides)}
+        self.rank_of, self.results = {pair: r for pair, (r, _) in self.merged.items()}.get, [t for _, _, t in sides]
         a, b, t = np.array(sides, dtype=np.int64).reshape(-1, 3).T
         self.left[t], self.right[t], self.rank[t] = a, b, np.arange(len(a))
         self.width = n
@@ -105,11 +106,15 @@ class MergeRules:
             symbols[-1] += _END
         parts = [self.ids[s] for s in symbols if s in self.ids]
         if len(parts) <= _SHORT:
-            while len(parts) > 1:
-                rank, token, i = min((*self.merged.get(p, (_NEVER, -1)), i) for i, p in enumerate(zip(parts, parts[1:])))
-                if token < 0:
-                    break
-                parts[i : i + 2] = [token]
+            near = [self.rank_of(p, _NEVER) for p in zip(parts, parts[1:])]
+            while near and (rank := min(near)) < _NEVER:
+                i = near.index(rank)
+                parts[i : i + 2] = [self.results[rank]]
+                del near[i]
+                if i:
+                    near[i - 1] = self.rank_of((parts[i - 1], parts[i]), _NEVER)
+                if i < len(near):
+                    near[i] = self.rank_of((parts[i], parts[i + 1]), _NEVER)
             return parts
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         heap = [(*self.merged[p], i, *p) for i, p in enumerate(zip(parts, parts[1:])) if p in self.merged]
