@@ -89,7 +89,11 @@ def payload_kind(payload: Column) -> Column:
 LANDED_RESPONSE_SCHEMA = "response_id BIGINT, device_id STRING, received_at TIMESTAMP, payload STRING"
 
 
-def read_payloads(spark: SparkSession, path: str, streaming: bool = False, fmt: str = "parquet") -> DataFrame:
+def read_payloads(
+    spark: SparkSession, path: str, streaming: bool = False, fmt: str = "parquet", max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Read landed API responses (``received_at``, ``payload`` and ids), batch or as a file stream."""
     reader = (spark.readStream if streaming else spark.read).format(fmt).schema(LANDED_RESPONSE_SCHEMA)
+    if max_files_per_trigger and streaming:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path)
