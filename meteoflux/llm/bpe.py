@@ -106,15 +106,16 @@ class MergeRules:
             symbols[-1] += _END
         parts = [self.ids[s] for s in symbols if s in self.ids]
         if len(parts) <= _SHORT:
-            near = [self.rank_of(p, _NEVER) for p in zip(parts, parts[1:])]
+            rank_of, results = self.rank_of, self.results
+            near = [rank_of(p, _NEVER) for p in zip(parts, parts[1:])]
             while near and (rank := min(near)) < _NEVER:
                 i = near.index(rank)
-                parts[i : i + 2] = [self.results[rank]]
+                parts[i : i + 2] = [results[rank]]
                 del near[i]
                 if i:
-                    near[i - 1] = self.rank_of((parts[i - 1], parts[i]), _NEVER)
+                    near[i - 1] = rank_of((parts[i - 1], parts[i]), _NEVER)
                 if i < len(near):
-                    near[i] = self.rank_of((parts[i], parts[i + 1]), _NEVER)
+                    near[i] = rank_of((parts[i], parts[i + 1]), _NEVER)
             return parts
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         heap = [(*self.merged[p], i, *p) for i, p in enumerate(zip(parts, parts[1:])) if p in self.merged]
@@ -164,7 +165,8 @@ class BpeCodec:
         letters = string.ascii_letters
         self.plain_letters = [w for w, _ in self.words(self.normalize(letters + ".,"))] == [letters.lower(), ".,"]
         self.rules = MergeRules(model["vocab"], model["merges"], model["end_of_word_suffix"] or "")
-        self.names = {i: t for t, i in model["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+        names = {i: t for t, i in model["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+        self.names = {i: t + " " for i, t in names.items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.pieces: dict[str, bytes] = {"": b""}
@@ -195,10 +197,13 @@ class BpeCodec:
             plans.append(plan)
         new = list({w for plan in plans for w in plan if isinstance(w, str) and w not in ids_of})
         ids_of.update(zip(new, self.rules.encode(new)))
+        known, decoded, name = self.pieces, self.decoded, self.names.__getitem__
         for piece, plan in zip(pieces, plans):
-            ids = [t for w in plan for t in (ids_of[w] if isinstance(w, str) else [w])]
-            self.pieces[piece] = array("i", ids).tobytes()
-            self.decoded[piece] = "".join([self.names[t] + " " for t in ids])
+            ids = ids_of.get(plan[0]) if len(plan) == 1 else None
+            if ids is None:
+                ids = [t for w in plan for t in (ids_of[w] if isinstance(w, str) else [w])]
+            known[piece] = array("i", ids).tobytes()
+            decoded[piece] = "".join(map(name, ids))
 
     def encode_batch(self, texts: list[str]) -> tuple[list[bytes], list[str]]:
         """Packed 32-bit ids of every text, and the text they decode to: token texts joined by blanks."""
