@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,12 +101,18 @@ def shared_sets(df: DataFrame, text: str) -> DataFrame:
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, np.ndarray] = {}
-        n = 0
+        n = sent = 0
 
         def send() -> pa.RecordBatch:
-            keys, size = np.array(list(held), dtype=np.int64), np.array([len(s) for s in held.values()], dtype=np.int32)
-            chunk = set_key(keys.view(np.uint64))
-            hashes, sets, twice = _held_twice(np.concatenate(list(held.values())) >> _SHORT, np.repeat(np.arange(len(keys)), size))
+            nonlocal sent
+            # in order of their keys, so that a task run again numbers the same sets alike
+            keys = np.array(sorted(held), dtype=np.int64)
+            own = [held[k] for k in keys.tolist()]
+            size = np.array([len(s) for s in own], dtype=np.int32)
+            # other tasks and chunks may hold the same sets, so the place counts too
+            chunk = set_key(np.r_[keys.view(np.uint64), np.uint64(TaskContext.get().partitionId() << 32 | sent)])
+            sent += 1
+            hashes, sets, twice = _held_twice(np.concatenate(own) >> _SHORT, np.repeat(np.arange(len(keys)), size))
             rows = [(chunk % tasks, _NAMES, chunk, keys.tobytes(), size.tobytes()),
                     (chunk % tasks, _SHARED, chunk, _pack(hashes[twice]), sets[twice].astype("<u2").tobytes())]
             asked = ~twice | _first_of_runs(hashes)

@@ -61,6 +61,15 @@ def test_near_copy_classes_equal_brute_force(spark, texts):
     assert len(links) > 300
 
 
+def test_rows_loaded_several_times_link_no_half_similar_texts(spark):
+    words = [f"w{i}" for i in range(90)]
+    texts = [(1, " ".join(words[:60])), (2, " ".join(words[20:80]))]
+    # every partition holds the same two sets, in one order or the other
+    rows = spark.createDataFrame(spark.sparkContext.parallelize(texts + texts[::-1] + texts + texts, 4), "id long, text string")
+    got = {(r.id, r.component_id) for r in near_copy_classes(rows, "id", "text").collect()}
+    assert got == {(1, 1), (2, 2)}
+
+
 def test_near_copies_of_nothing(spark):
     assert near_copy_classes(spark.createDataFrame([], "id long, text string"), "id", "text").count() == 0
     rows = near_copy_classes(spark.createDataFrame([(None, "a b"), (1, None)], "id long, text string"), "id", "text").collect()
