@@ -17,7 +17,7 @@ from meteoflux.llm.quality_model import GOOD, score_texts, train_quality_network
 from meteoflux.llm.quality_rules import judge_quality
 from meteoflux.llm.repeated_passages import remove_repeats
 from meteoflux.llm.tables import read_corpus_table
-from meteoflux.session import new_output_path
+from meteoflux.session import materialize, new_output_path
 
 
 def good_by_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,10 +34,14 @@ def good_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near copies, the document with the smallest id."""
-    first = near_copy_classes(docs, "doc_id", "text").filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    first = first.select(F.col("doc_id").alias("_first")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
+    """Of each class of near copies, one row: the smallest id, null ids last.  Rows equal in all columns are copies too."""
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*docs.columns).alias("content"))
+    named = docs.withColumn("_row", row)
+    classes = near_copy_classes(named, "_row", "text").filter(F.col("_row") == F.col("component_id"))
+    first = materialize(spark, classes.groupBy(F.col("_row").alias("_first")).agg(F.count("*").alias("_n")), "first_copies")
+    kept = named.join(first, F.col("_row") == F.col("_first"))
+    # only rows that came several times are shuffled to leave one of them
+    return kept.filter("_n = 1").unionAll(kept.filter("_n > 1").dropDuplicates(["_row"])).select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import without_repeated_passages
+from corpus_pipeline import one_of_near_copies, without_repeated_passages
 from meteoflux.llm.components import connected_components
 from meteoflux.llm.near_copies import near_copy_classes
 from meteoflux.llm.repeated_passages import front_coded, decoded_run, merge_runs, remove_repeats
@@ -136,3 +136,12 @@ def test_documents_keep_their_own_replacement_characters(spark):
     got = {r.doc_id: (r.text, r.n_chars) for r in without_repeated_passages(spark, docs, "").collect()}
     # the two last letters share their first byte, which goes with the passage; the other byte is no character
     assert got == {0: ("a \ufffd b", 5), 1: ("x", 1), 2: ("y", 1), 3: ("", 0)}
+
+
+def test_one_row_of_each_class_keeps_its_text(spark):
+    texts = [" ".join(f"{c}{i}" for i in range(80)) for c in "abc"]
+    rows = [(7, texts[0])] * 3 + [(None, texts[1])] * 2 + [(None, texts[1] + " end"), (None, texts[2]), (9, texts[2]), (8, texts[2] + " end")]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    once = one_of_near_copies(spark, docs, "")
+    got = [(r.doc_id, r.text.removesuffix(" end")) for r in without_repeated_passages(spark, once, "").collect()]
+    assert sorted(got, key=str) == sorted([(7, texts[0]), (None, texts[1]), (8, texts[2])], key=str)
