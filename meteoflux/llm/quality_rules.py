@@ -11,8 +11,6 @@ from meteoflux.session import materialize
 #: Measures judged against the rest of a document's group, with the least distance from the group's median
 #: that counts as unusual, so that a group of near-equal documents keeps all of them.
 MEASURES = {"symbol_share": 0.05, "dup_line_share": 0.5, "repeat_share": 0.5}
-#: Groups under this many documents take the thresholds of their language, then of the whole corpus.
-LEAST_DOCUMENTS = 200
 #: A value this many times the spread (median to upper quartile) above the median is unusual.
 SPREADS = 8.0
 
@@ -47,24 +45,14 @@ def text_measures(text: Column) -> Column:
 def adaptive_limits(measured: DataFrame) -> DataFrame:
     """Upper limit of every measure for each language and source.
 
-    Each group's values are summed up in one quantile sketch per measure; the
-    sketches of a language's sources merge into the language's, and those of the
-    languages into the corpus's, without reading a document twice.
+    Each group's values are summed up in one quantile sketch per measure, merged
+    from those of its tasks.  Groups of any size follow their own values only: a
+    small source of code or tables is as usual in itself as a large one.
     """
-    groups = measured.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES])
-    merged = lambda keys: groups.groupBy(*keys).agg(F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES])
-    at = lambda sketch, q: F.kll_sketch_get_quantile_double(sketch, F.lit(q))
-
-    def limits(df: DataFrame, name: str, *keys: str) -> DataFrame:
-        fence = lambda m: at(F.col(m), 0.5) + F.greatest(F.lit(MEASURES[m]), SPREADS * (at(F.col(m), 0.75) - at(F.col(m), 0.5)))
-        return df.select(*keys, F.when(F.col("n") >= LEAST_DOCUMENTS, F.struct(*[fence(m).alias(m) for m in MEASURES])).alias(name))
-
-    corpus = merged([]).select(F.struct(*[(at(F.col(m), 0.5) + F.greatest(F.lit(MEASURES[m]), SPREADS * (at(F.col(m), 0.75) - at(F.col(m), 0.5)))).alias(m) for m in MEASURES]).alias("_corpus"))
-    by_lang = limits(merged(["lang"]), "_of_lang", F.col("lang").alias("_lang"))
-    own = limits(groups, "_own", "lang", "source")
-    joined = own.join(by_lang, F.col("lang").eqNullSafe(F.col("_lang")), "left").join(F.broadcast(corpus))
-    return joined.select("lang", "source", F.coalesce("_own", "_of_lang", "_corpus").alias("limits"))
+    groups = measured.groupBy("lang", "source").agg(*[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES])
+    at = lambda m, q: F.kll_sketch_get_quantile_double(F.col(m), F.lit(q))
+    fence = lambda m: at(m, 0.5) + F.greatest(F.lit(MEASURES[m]), SPREADS * (at(m, 0.75) - at(m, 0.5)))
+    return groups.select("lang", "source", F.struct(*[fence(m).alias(m) for m in MEASURES]).alias("limits"))
 
 
 def judge_quality(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -110,6 +110,14 @@ def test_quality_counts_equal_a_plain_count(spark):
     assert got[texts.index(good)].kept and not got[texts.index(good) + 1].kept and not got[0].kept
 
 
+def test_small_sources_are_judged_by_their_own_documents(spark):
+    plain = " ".join(f"word{i}" for i in range(80))
+    code = " ".join(f"x{i} & y{i} | z{i};" for i in range(40))
+    rows = [(i, plain + f" {i}", "en", "web") for i in range(300)] + [(300 + i, code + f" {i}", "en", "code") for i in range(5)] + [(305, code, None, None)]
+    judged = judge_quality(spark.createDataFrame(rows, "id long, text string, lang string, source string"), ["id"])
+    assert judged.filter("not kept").count() == 0
+
+
 def test_appending_a_shard_moves_keys_only_into_it(spark):
     keys = spark.range(4000).select(F.when(F.col("id") > 0, F.col("id")).alias("id"))
     counts = [1, 2, 8, 9, 40, 41]
