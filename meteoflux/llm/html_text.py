@@ -29,6 +29,8 @@ BLOCKS = frozenset("""address article blockquote body caption center dd details
 MARKS = re.compile(r"""(?<![a-z])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|footer|header
  |masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|respond|share|sharing|sidebar
  |social|sponsored?|subscribe|toolbar|widget)(?![a-z])""".replace("\n ", ""), re.I)
+#: Those of them that mark texts of others, which may be articles too.
+OTHERS = re.compile(r"(?<![a-z])(?:ads?|adverts?|advertisement|comments?|promo|related|replies|respond|sponsored?)(?![a-z])", re.I)
 #: Elements that hold a page's text whatever their class says.
 UNMARKED = frozenset("html body article main h1 h2 h3 h4 h5 h6".split())
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*|[^>]*)>", re.S)
@@ -40,23 +42,32 @@ def text_lines(page: str) -> list[tuple[str, bool]]:
     """Text of each block outside skipped elements, and whether it stands in an article.
 
     Character references are decoded and white space runs become one blank.  A
-    page without ``article`` or ``main`` has no block inside one.
+    page without ``article`` or ``main`` has no block inside one.  Elements are
+    skipped for their class, id or role only if they do not hold the page's
+    article, as wrappers named after a sidebar or header beside it do.
     """
-    lines: list[tuple[str, bool]] = []
-    held: list[str] = []
-    open_: list[tuple[str, bool, bool]] = []  # element, skipped, in an article
-    skipped = inside = False
+    lines: list[tuple[list[tuple[str, tuple[int, ...]]], bool]] = []  # pieces of text with the marked elements around
+    held: list[tuple[str, tuple[int, ...]]] = []
+    # element, skipped, in an article, in a main element, marked elements around, in a text of others
+    open_: list[tuple[str, bool, bool, bool, tuple[int, ...], bool]] = []
+    skipped = inside = in_main = others = False
+    marks: tuple[int, ...] = ()
+    articles: list[tuple[int, int, tuple[int, ...]]] = []  # articles in main come first, then main, then other articles
 
     def close() -> None:
-        line = _SPACE.sub(" ", html.unescape("".join(held))).strip()
-        held.clear()
-        if line:
-            lines.append((line, inside))
+        if held:
+            lines.append((held.copy(), inside))
+            held.clear()
+
+    def within(wrappers: set[int]) -> list[tuple[str, bool]]:
+        joined = ((_SPACE.sub(" ", html.unescape("".join(t for t, around in pieces if wrappers.issuperset(around)))).strip(), article)
+                  for pieces, article in lines)
+        return [x for x in joined if x[0]]
 
     at = 0
     while tag := _TAG.search(page, at):
         if not skipped:
-            held.append(page[at : tag.start()])
+            held.append((page[at : tag.start()], marks))
         at = tag.end()
         if not tag[2]:
             continue
@@ -64,7 +75,7 @@ def text_lines(page: str) -> list[tuple[str, bool]]:
         if name in BLOCKS or name in SKIPPED - RAW:
             close()
         elif name == "br":
-            held.append(" ")
+            held.append((" ", marks))
         if tag[1]:
             depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == name), None)
             if depth is not None:
@@ -76,16 +87,33 @@ def text_lines(page: str) -> list[tuple[str, bool]]:
         elif name not in VOID and not tag[3].endswith("/"):
             if name == "p" and open_ and open_[-1][0] == "p":
                 open_.pop()
-            marked = name not in UNMARKED and any(MARKS.search("".join(m)) for m in _NAMED.findall(tag[3]))
+            named = [] if name in UNMARKED else ["".join(m) for m in _NAMED.findall(tag[3])]
+            if any(map(MARKS.search, named)):
+                marks += (at,)
+                others = others or any(map(OTHERS.search, named))
             own = name == "header" and not inside
-            open_.append((name, skipped or marked or own or name in SKIPPED, inside or name in ("article", "main")))
+            skipped = skipped or own or name in SKIPPED
+            if name == "main":
+                in_main, others = True, False
+            if name in ("article", "main"):
+                inside = True
+                if not skipped and not others:
+                    articles.append((1 if name == "main" else 0 if in_main else 2, len(marks), marks))
+            open_.append((name, skipped, inside, in_main, marks, others))
         else:
             continue
-        skipped, inside = open_[-1][1:] if open_ else (False, False)
+        skipped, inside, in_main, marks, others = open_[-1][1:] if open_ else (False, False, False, (), False)
     if not skipped:
-        held.append(page[at:])
+        held.append((page[at:], marks))
     close()
-    return lines
+    # the page's articles are those with the fewest marked elements around them
+    first = min((a[:2] for a in articles), default=None)
+    wrappers = {m for a in articles if a[:2] == first for m in a[2]}
+    if kept := within(wrappers):
+        return kept
+    # a single marked element around all text only wraps the page
+    outermost = {around[:1] for pieces, _ in lines for t, around in pieces if t.strip()}
+    return within(set(outermost.pop())) if len(outermost) == 1 else []
 
 
 def aligned(a: list[str], b: list[str]) -> set[int]:

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from meteoflux.llm.bpe import encode_texts
 from meteoflux.llm.fingerprints import compare_versions, edited_text
-from meteoflux.llm.html_text import aligned, extract_main_text
+from meteoflux.llm.html_text import aligned, extract_main_text, own_lines, text_lines
 from meteoflux.llm.packing import Limits, pack_texts, pack_vectors
 from meteoflux.llm.quality_model import score_texts, train_quality_network
 from meteoflux.llm.quality_rules import judge_quality
@@ -149,6 +149,19 @@ def test_page_text_without_its_frame(spark):
     assert got == {i: f"Own text {i} & more line" for i in range(30)} | {40: "T\n\nA\n\nB", 41: "", 42: ""}
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content-sidebar-wrap'><main><p>Text</p></main><div class='sidebar'>no</div></div>",
+    "<a>Skip</a><div id='page' class='has-header'><article><p>Text</p><div class='share'>no</div></article><div id='comments'><article>no</article></div></div>",
+    "<main><div class='breadcrumbs'>no</div><div class='with-sidebar'><article>Text</article></div></main>",
+    "<div class='post'>Text</div><div id='comments'><article>no</article></div>",
+    "<article>Text</article><div class='sidebar'><article>no</article></div>",
+    "<article><p>Te<span class='share'>no</span>xt</p></article>",
+    "<div class='has-header'><p>Text</p><div class='menu'>no</div></div>",
+])
+def test_marked_wrappers_keep_the_text_they_hold(page):
+    assert own_lines(text_lines(page), []) == ["Text"]
+
+
 def test_alignment_is_a_longest_common_subsequence():
     rng = random.Random(8)
     for _ in range(200):
