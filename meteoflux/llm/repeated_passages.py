@@ -293,12 +293,20 @@ def hash_part(right: bytes, parts: int, length: int) -> int:
     return int(mix(np.array([int.from_bytes(right[: _gram(length)][-8:]) ^ int.from_bytes(right[:8])], dtype=np.uint64))[0] % np.uint64(parts))
 
 
-def remove_repeats(df: DataFrame, text: str, length: int = LENGTH) -> DataFrame:
+def _character_edge(data: bytes, at: int, step: int) -> int:
+    """The nearest place from ``at`` on, in the direction of ``step``, where no UTF-8 character is cut."""
+    while 0 < at < len(data) and data[at] & 0xC0 == 0x80:
+        at += step
+    return at
+
+
+def remove_repeats(df: DataFrame, text: str, length: int = LENGTH, whole_characters: bool = False) -> DataFrame:
     """``df`` with ``kept`` (remaining bytes) in place of ``text``, and ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     A byte goes if any passage of ``length`` bytes around it also begins
     anywhere else, in the same text or another; all copies go.  Null texts are
-    empty, and texts shorter than ``length`` have no such passage.
+    empty, and texts shorter than ``length`` have no such passage.  With
+    ``whole_characters``, a character that a passage cuts in two goes with it.
     """
     if not 9 <= length <= 20_000:
         raise ValueError("length must be from 9 to 20000 bytes")
@@ -320,6 +328,8 @@ def remove_repeats(df: DataFrame, text: str, length: int = LENGTH) -> DataFrame:
                 first = np.flatnonzero(np.r_[True, start[1:] > end[:-1]][: len(start)])
                 start, end = start[first], end[np.r_[first[1:], len(end)] - 1] if len(first) else end
                 edges = [0, *np.stack([start, end], axis=1).ravel().tolist(), len(data)]
+                if whole_characters:
+                    edges = [_character_edge(data, at, 1 if i % 2 == 0 else -1) for i, at in enumerate(edges)]
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 removed.append(len(data) - len(kept[-1]))
                 n_spans.append(len(start))

@@ -131,11 +131,11 @@ def test_merged_runs_are_in_order_with_their_common_beginnings():
 
 def test_documents_keep_their_own_replacement_characters(spark):
     passage = "".join(chr(0x4E00 + i) for i in range(80))  # three bytes each
-    texts = ["a \ufffd b", "x" + passage + "é", "y" + passage + "è", None]
+    texts = ["a \ufffd b", "x\ufffd" + passage + "é", "y" + passage + "è\ufffd", None]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
     got = {r.doc_id: (r.text, r.n_chars) for r in without_repeated_passages(spark, docs, "").collect()}
     # the two last letters share their first byte, which goes with the passage; the other byte is no character
-    assert got == {0: ("a \ufffd b", 5), 1: ("x", 1), 2: ("y", 1), 3: ("", 0)}
+    assert got == {0: ("a \ufffd b", 5), 1: ("x\ufffd", 2), 2: ("y\ufffd", 2), 3: ("", 0)}
 
 
 def test_one_row_of_each_class_keeps_its_text(spark):
