@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,3 +32,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def ascii_lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def refuse_clashes(df: DataFrame, added: Iterable[str]) -> None:
+    """Raise if ``df`` already has a column that an operator is about to add."""
+    taken = sorted({c.lower() for c in df.columns} & {c.lower() for c in added})
+    if taken:
+        raise ValueError(f"rename these columns first, the result needs their names: {', '.join(taken)}")
