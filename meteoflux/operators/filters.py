@@ -10,16 +10,15 @@ from pyspark.sql import functions as F
 from meteoflux.operators.enrich import with_labels
 
 
-def _in_range(df: DataFrame, ts: str, start: Column | None, end: Column | None) -> DataFrame:
+def _in_range(df: DataFrame, ts: str, start: Column | None, end: Column | None, partitioned: bool) -> DataFrame:
     """Rows with ``start <= ts < end``; a missing bound is open, and a NULL time never matches.
 
     Plain comparisons on the stored column reach the parquet scan as pushed
-    filters.  Stored readings also carry the UTC ``year`` and ``month`` of their
-    time, by which their tables are partitioned: bounds on those let the scan
-    skip whole partitions.
+    filters.  Stored readings tables are ``partitioned`` by the UTC ``year`` and
+    ``month`` of that time: bounds on those let the scan skip whole partitions.
+    Columns that are merely called so are not looked at.
     """
     df = df.filter(F.col(ts).isNotNull())
-    partitioned = {"year", "month"} <= set(df.columns)
     months = F.col("year") * 12 + F.col("month") if partitioned else None
     month_of = lambda t: F.year(t) * 12 + F.month(t)
     if start is not None:
@@ -31,16 +30,19 @@ def _in_range(df: DataFrame, ts: str, start: Column | None, end: Column | None)
     return df
 
 
-def between(df: DataFrame, start: str | None = None, end: str | None = None, ts: str = "ts") -> DataFrame:
-    """Rows with ``start <= ts < end`` (UTC texts); without a bound, that side is open."""
+def between(df: DataFrame, start: str | None = None, end: str | None = None, ts: str = "ts", partitioned: bool = False) -> DataFrame:
+    """Rows with ``start <= ts < end`` (UTC texts); without a bound, that side is open.
+
+    Set ``partitioned`` for a table that is partitioned by the UTC year and month of ``ts``.
+    """
     instant = lambda t: None if t is None else F.to_timestamp(F.lit(t))
-    return _in_range(df, ts, instant(start), instant(end))
+    return _in_range(df, ts, instant(start), instant(end), partitioned)
 
 
-def last(df: DataFrame, duration: str, now: str, ts: str = "ts") -> DataFrame:
+def last(df: DataFrame, duration: str, now: str, ts: str = "ts", partitioned: bool = False) -> DataFrame:
     """Rows of the ``duration`` (such as ``'7 days'``) before an explicit ``now``, never the clock."""
     end = F.to_timestamp(F.lit(now))
-    return _in_range(df, ts, end - F.expr(f"interval {duration}"), end)
+    return _in_range(df, ts, end - F.expr(f"interval {duration}"), end, partitioned)
 
 
 def where(

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflux.functions.bands import gauge_band
+from meteoflux.functions.timeparse import to_second
 from meteoflux.operators.buckets import interval_literal, time_bucket
 from meteoflux.operators.enrich import with_labels
 from meteoflux.operators.fill import fill_linear
@@ -75,7 +76,8 @@ def day_night_temperature(spark: SparkSession, tables_dir: str, interval: str =
 
 
 def temperature_day_night_share_of(readings: DataFrame, width: int = 1, by: Sequence[str] = ()) -> DataFrame:
-    labelled = with_labels(readings)
+    # whole seconds are counted, so each second must have one label
+    labelled = with_labels(readings.drop("day_night").withColumn("ts", to_second(F.col("ts"))))
     bucket = (F.floor(F.col("temp_bin") / F.lit(width)) * F.lit(width)).cast("bigint")
     leaves = labelled.groupBy(*by, bucket.alias("temp_bucket"), "day_night").agg(
         F.count_distinct("ts").alias("n_timestamps")
@@ -86,7 +88,7 @@ def temperature_day_night_share_of(readings: DataFrame, width: int = 1, by: Sequ
 
 
 def temperature_day_night_share(spark: SparkSession, tables_dir: str, width: int = 1, by: Sequence[str] = ()) -> DataFrame:
-    """Distinct reading times per temperature bucket and day/night, as % of all leaves (treemap)."""
+    """Distinct seconds with readings per temperature bucket and day/night, as % of all leaves (treemap)."""
     return temperature_day_night_share_of(timed_readings(spark, tables_dir, by), width, by)
 
 

@@ -36,11 +36,11 @@ def test_time_ranges_skip_partitions_and_keep_their_edges(spark, scratch_dir):
     rows = spark.createDataFrame([(t,) for t in stamps], "ts timestamp").withColumns({"year": F.year("ts"), "month": F.month("ts")})
     append_readings(rows, f"{scratch_dir}/readings")
     stored = spark.read.parquet(f"{scratch_dir}/readings")
-    january = between(stored, "2024-01-01 00:00:00", "2024-02-01 00:00:00")
+    january = between(stored, "2024-01-01 00:00:00", "2024-02-01 00:00:00", partitioned=True)
     assert sorted(r.ts for r in january.collect()) == stamps[1:3]
     plan = january._jdf.queryExecution().executedPlan().toString()
     assert "year" in plan.split("PartitionFilters: [")[1].split("]")[0]
-    assert sorted(r.ts for r in last(stored, "1 hour", "2024-01-01 00:00:00").collect()) == stamps[:1]
+    assert sorted(r.ts for r in last(stored, "1 hour", "2024-01-01 00:00:00", partitioned=True).collect()) == stamps[:1]
 
 
 def test_json_white_space_and_odd_bodies(spark):
