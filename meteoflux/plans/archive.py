@@ -17,6 +17,7 @@ from meteoflux.functions.bands import gauge_band
 from meteoflux.functions.calendar import season
 from meteoflux.operators.enrich import enrich, with_labels
 from meteoflux.operators.filters import between, last, where
+from meteoflux.operators.topk import top_terms_and_rest
 from meteoflux.operators.stats import ols, pearson
 from meteoflux.session import new_output_path
 from meteoflux.sources.sinks import read_back
@@ -393,3 +394,11 @@ WITH g AS (
 )
 SELECT device_id, season, n, slope, mh - slope * mt AS intercept, r * r AS r2 FROM g
 """
+
+
+def most_humid_devices(spark: SparkSession, tables_dir: str, top: int = 4) -> DataFrame:
+    """Each month's ``top`` devices by median humidity, then all other devices' readings together (null device)."""
+    timed = read_archive(spark, tables_dir).filter(F.col("ts").isNotNull()).withColumn("month", F.date_trunc("month", "ts"))
+    metrics = {"n": F.count("*"), "median_humidity": F.median("humidity_pct"), "median_temp": F.median("temperature_c")}
+    ranked = top_terms_and_rest(timed, ["month"], "device_id", F.median("humidity_pct"), metrics, top, {"n_timestamps": "ts"})
+    return ranked.select("month", "rank", "device_id", "n", "n_timestamps", "median_humidity", "median_temp")

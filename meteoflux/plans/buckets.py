@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflux.functions.calendar import temp_bin
+from meteoflux.operators.buckets import time_bucket
 from meteoflux.sources.tables import read_archive
 
 MAX_BUCKETS = 100
@@ -43,6 +46,33 @@ def time_choice(lo: Column, hi: Column) -> Column:
     return choice.otherwise(F.lit("year"))
 
 
+def with_auto_interval(readings: DataFrame, by: Sequence[str] = (), out: str = "interval") -> DataFrame:
+    """Add the automatic time interval of each group of ``by``, from its first reading to its last.
+
+    The choice is a column, so readings are grouped and filled by it in one plan.
+    """
+    choice = readings.groupBy(*by).agg(time_choice(F.min("ts"), F.max("ts")).alias(out))
+    return readings.join(choice, list(by)) if by else readings.crossJoin(F.broadcast(choice))  # one row
+
+
+def bucket_by_choice(ts: Column, choice: Column) -> Column:
+    """Start of the UTC bucket that holds ``ts``, for intervals given as a column of ladder names."""
+    bucket = F.when(F.lit(False), ts)
+    for name, _ in TIME_LADDER:
+        bucket = bucket.when(choice == name, time_bucket(ts, name))
+    return bucket
+
+
+def step_of_choice(choice: Column) -> Column:
+    """The length of an interval given by its ladder name, to count buckets with."""
+    zero = F.lit(0)
+    unit = lambda name: F.when(choice == name, F.lit(1)).otherwise(zero)
+    seconds = zero
+    for name, length in TIME_LADDER:
+        seconds = F.when(choice == name, F.lit(length)).otherwise(seconds) if length else seconds
+    return F.make_interval(unit("year"), unit("month"), unit("week"), unit("day"), zero, zero, seconds.cast("decimal(18,6)"))
+
+
 def width_choice(lo: Column, hi: Column, minimum: float | None = None) -> Column:
     """Smallest width 1, 2 or 5 times a power of ten with range / width <= ``MAX_BUCKETS``."""
     span = (hi - lo).cast("double")

@@ -25,6 +25,7 @@ from meteoflux.operators.histogram import histogram
 from meteoflux.operators.latest import latest
 from meteoflux.operators.shares import share
 from meteoflux.operators.topk import top_terms_other
+from meteoflux.plans.buckets import bucket_by_choice, step_of_choice, with_auto_interval
 from meteoflux.sources.tables import read_archive
 
 MEASURES = ("ts", "temperature_c", "humidity_pct")
@@ -35,14 +36,25 @@ def timed_readings(spark: SparkSession, tables_dir: str, by: Sequence[str] = ())
     return read_archive(spark, tables_dir).filter(F.col("ts").isNotNull()).select(*by, *MEASURES)
 
 
+AUTO = "auto"
+
+
+def _in_buckets(readings: DataFrame, interval: str, by: Sequence[str]) -> DataFrame:
+    """Labelled readings with the start of their time ``bucket``, and the ``interval`` chosen for their group if it is ``auto``."""
+    if interval == AUTO:
+        labelled = with_labels(with_auto_interval(readings, by))
+        return labelled.withColumn("bucket", bucket_by_choice(F.col("ts"), F.col("interval")))
+    return with_labels(readings).withColumns({"bucket": time_bucket(F.col("ts"), interval), "interval": F.lit(interval)})
+
+
 def climate_trend_series(readings: DataFrame, interval: str = "month", by: Sequence[str] = ()) -> DataFrame:
-    """Median temperature and humidity per day/night series and time bucket, gaps bridged."""
-    labelled = with_labels(readings)
-    medians = labelled.groupBy(*by, "day_night", time_bucket(F.col("ts"), interval).alias("bucket")).agg(
+    """Median temperature and humidity per day/night series and time bucket, gaps bridged; ``interval`` may be ``auto``."""
+    medians = _in_buckets(readings, interval, by).groupBy(*by, "day_night", "interval", "bucket").agg(
         F.median("temperature_c").alias("median_temp"),
         F.median("humidity_pct").alias("median_humidity"),
     )
-    filled = fill_linear(medians, [*by, "day_night"], "bucket", ["median_temp", "median_humidity"], interval_literal(interval))
+    step = step_of_choice(F.col("interval")) if interval == AUTO else interval_literal(interval)
+    filled = fill_linear(medians, [*by, "day_night", "interval"], "bucket", ["median_temp", "median_humidity"], step)
     return filled.select(*by, "day_night", "bucket", "median_temp", "median_humidity", "is_filled")
 
 
@@ -51,6 +63,20 @@ def climate_trend(spark: SparkSession, tables_dir: str, interval: str = "month",
     return climate_trend_series(timed_readings(spark, tables_dir, by), interval, by)
 
 
+#: Time ranges that users pick, in hours: 2 to 16 hours, and a week to three years.
+TREND_HOURS = (2, 12, 16, 7 * 24, 30 * 24, 90 * 24, 365 * 24, 730 * 24, 1095 * 24)
+
+
+def time_range_trends(spark: SparkSession, tables_dir: str, now: str | None = None, hours: Sequence[int] = TREND_HOURS) -> DataFrame:
+    """The climate trend over each of the last ``hours`` before ``now`` (the latest reading), in automatic intervals."""
+    readings = timed_readings(spark, tables_dir)
+    end = F.lit(now).cast("timestamp") if now else F.lit(readings.agg(F.max("ts")).first()[0]).cast("timestamp")
+    age = F.unix_micros(end) - F.unix_micros("ts")
+    recent = readings.filter((F.col("ts") <= end) & (F.col("ts") > end - F.make_dt_interval(hours=F.lit(max(hours)))))
+    held = F.filter(F.array(*[F.lit(h) for h in hours]), lambda h: age < h.cast("long") * 3_600_000_000)
+    return climate_trend_series(recent.withColumn("range_hours", F.explode(held)), AUTO, ["range_hours"])
+
+
 def current_conditions_of(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     latest_row = latest(readings, by=by)
     return latest_row.withColumns(
@@ -64,8 +90,7 @@ def current_conditions(spark: SparkSession, tables_dir: str, by: Sequence[str] =
 
 
 def day_night_temperature_of(readings: DataFrame, interval: str = "month", by: Sequence[str] = ()) -> DataFrame:
-    labelled = with_labels(readings)
-    return labelled.groupBy(*by, time_bucket(F.col("ts"), interval).alias("bucket"), "day_night").agg(
+    return _in_buckets(readings, interval, by).groupBy(*by, "bucket", "day_night").agg(
         F.median("temp_bin").alias("median_temp_bin")
     )
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from meteoflux.functions.bands import gauge_band
 from meteoflux.functions.solar import DAY, NIGHT, add_day_night, add_sun_events
 from meteoflux.functions.measures import strip_space
+from meteoflux.functions.timeparse import HISTORY_ZONE
 from meteoflux.operators.dimensions import attach_devices
+from meteoflux.operators.fill import fill_linear
 from meteoflux.operators.latest import latest
 from meteoflux.sources.tables import read_archive, read_devices
 
@@ -100,3 +102,29 @@ SELECT n.device_id, trim(d.site_name) AS site_name, timezone('UTC', n.ts) AS ts,
             WHEN humidity_pct >= 40 AND humidity_pct < 100 THEN '40-100' END AS humidity_band
 FROM newest n LEFT JOIN devices d ON d.device_id = n.device_id
 """
+
+
+def local_zones(devices: DataFrame, default: str = HISTORY_ZONE) -> DataFrame:
+    """``device_id`` and ``zone``: the device's time zone, or ``default`` where it is missing or unknown."""
+    known = list(devices.sparkSession._jvm.java.time.ZoneId.getAvailableZoneIds())
+    return devices.select("device_id", F.when(F.col("tz").isin(known), F.col("tz")).otherwise(F.lit(default)).alias("zone"))
+
+
+def local_day_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Medians per device and local day of its site, from its first day to its last; empty days are bridged.
+
+    ``day_start`` is the instant at which the day begins there and ``day_hours``
+    its length, 23 or 25 when the clocks change.  Devices without a known zone
+    are taken to be in that of the export app.
+    """
+    timed = read_archive(spark, tables_dir).filter(F.col("ts").isNotNull())
+    placed = attach_devices(timed, local_zones(read_devices(spark, tables_dir)), ["zone"])
+    placed = placed.withColumn("zone", F.coalesce("zone", F.lit(HISTORY_ZONE)))
+    days = placed.groupBy("device_id", "zone", F.date_trunc("day", F.from_utc_timestamp("ts", F.col("zone"))).alias("midnight")).agg(
+        F.count("*").alias("n"), F.median("temperature_c").alias("median_temp"), F.median("humidity_pct").alias("median_humidity"))
+    begins = lambda midnight: F.to_utc_timestamp(midnight, F.col("zone"))
+    filled = fill_linear(days, ["device_id", "zone"], "midnight", ["n", "median_temp", "median_humidity"], "1 day", lambda m: F.unix_micros(begins(m)))
+    start, after = begins(F.col("midnight")), begins(F.col("midnight") + F.expr("interval 1 day"))
+    return filled.select(
+        "device_id", F.to_date("midnight").alias("day"), start.alias("day_start"), ((F.unix_micros(after) - F.unix_micros(start)) / 3.6e9).alias("day_hours"),
+        F.when(F.col("is_filled"), F.lit(0)).otherwise(F.col("n")).cast("bigint").alias("n"), "median_temp", "median_humidity", "is_filled")

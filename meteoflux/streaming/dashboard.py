@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meteoflux.plans.dashboard import MEASURES, PANELS
+from meteoflux.streaming.batches import read_last_batch
 from meteoflux.streaming.enrichment import (
     EnrichmentSink,
     _batch_writer,
@@ -52,6 +53,4 @@ def start_dashboard_refresh(
 
 def latest_panel(spark: SparkSession, panels_path: str, name: str) -> DataFrame:
     """The panel ``name`` as of the latest refresh."""
-    versions = spark.read.parquet(f"{panels_path}/{name}")
-    newest = versions.agg(F.max("batch_id")).first()[0]
-    return versions.filter(F.col("batch_id") == newest).drop("batch_id")
+    return read_last_batch(spark, f"{panels_path}/{name}")

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meteoflux.sources.messages import decode_messages
-from meteoflux.streaming.writers import batch_folder, latest_per_key, overwrite_parquet, retrying
+from meteoflux.streaming.batches import latest_per_key, merge_batches
+from meteoflux.streaming.writers import batch_folder, overwrite_parquet, retrying
 
 LATEST_SCHEMA = "key STRING, ts TIMESTAMP, temperature_c DOUBLE, humidity_pct DOUBLE"
+#: After so many batches, finished ones are merged and rows that later ones replace are left behind.
+MERGE_EVERY = 64
 HOURLY_SCHEMA = "key STRING, hour TIMESTAMP, n BIGINT, min_temp DOUBLE, max_temp DOUBLE, median_temp DOUBLE"
 
 
@@ -47,11 +50,15 @@ def hourly_by_key(messages: DataFrame) -> DataFrame:
     ).filter("n > 0")
 
 
-def _start_updates(aggregate: DataFrame, path: str, checkpoint: str, trigger: dict | None, attempts: int, delay_s: float) -> StreamingQuery:
+def _start_updates(
+    aggregate: DataFrame, keys: list[str], path: str, checkpoint: str, trigger: dict | None, attempts: int, delay_s: float
+) -> StreamingQuery:
     write = retrying(overwrite_parquet(), attempts, delay_s)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         write(batch, batch_folder(path, batch_id))
+        if (batch_id + 1) % MERGE_EVERY == 0:
+            merge_batches(batch.sparkSession, path, batch.schema, write=write, newest_of=keys)
 
     return (
         aggregate.writeStream.outputMode("update")
@@ -64,12 +71,12 @@ def _start_updates(aggregate: DataFrame, path: str, checkpoint: str, trigger: di
 
 def start_latest_by_key(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
                         attempts: int = 5, delay_s: float = 2.0) -> StreamingQuery:
-    return _start_updates(latest_by_key(messages), path, checkpoint, trigger, attempts, delay_s)
+    return _start_updates(latest_by_key(messages), ["key"], path, checkpoint, trigger, attempts, delay_s)
 
 
 def start_hourly_by_key(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
                         attempts: int = 5, delay_s: float = 2.0) -> StreamingQuery:
-    return _start_updates(hourly_by_key(messages), path, checkpoint, trigger, attempts, delay_s)
+    return _start_updates(hourly_by_key(messages), ["key", "hour"], path, checkpoint, trigger, attempts, delay_s)
 
 
 def read_latest_by_key(spark: SparkSession, path: str) -> DataFrame:
