@@ -29,6 +29,11 @@ BLOCKS = frozenset("""address article blockquote body caption center dd details
 MARKS = re.compile(r"""(?<![a-z])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|footer|header
  |masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|respond|share|sharing|sidebar
  |social|sponsored?|subscribe|toolbar|widget)(?![a-z])""".replace("\n ", ""), re.I)
+#: Names of headings that belong to a text, not to the site around it; and what else marks a header inside an article.
+TEXT_HEADERS = re.compile(r"(?<![a-z])(?:article|chapter|content|entry|post|section|story|title)[-_ ]*(?:header|banner)(?![a-z])", re.I)
+ANY_HEADER = re.compile(r"(?<![a-z])(?:header|masthead|banner)(?![a-z])", re.I)
+#: A neighbour that shares so much of a page's text, in characters, is a near copy of it.
+NEAR_COPY = 0.75
 #: Those of them that mark texts of others, which may be articles too.
 OTHERS = re.compile(r"(?<![a-z])(?:ads?|adverts?|advertisement|comments?|promo|related|replies|respond|sponsored?)(?![a-z])", re.I)
 #: Elements that hold a page's text whatever their class says.
@@ -44,7 +49,8 @@ def text_lines(page: str) -> list[tuple[str, bool]]:
     Character references are decoded and white space runs become one blank.  A
     page without ``article`` or ``main`` has no block inside one.  Elements are
     skipped for their class, id or role only if they do not hold the page's
-    article, as wrappers named after a sidebar or header beside it do.
+    article, as wrappers named after a sidebar or header beside it do.  Headers
+    inside an article, and those named after a post or section, are its headings.
     """
     lines: list[tuple[list[tuple[str, tuple[int, ...]]], bool]] = []  # pieces of text with the marked elements around
     held: list[tuple[str, tuple[int, ...]]] = []
@@ -88,6 +94,7 @@ def text_lines(page: str) -> list[tuple[str, bool]]:
             if name == "p" and open_ and open_[-1][0] == "p":
                 open_.pop()
             named = [] if name in UNMARKED else ["".join(m) for m in _NAMED.findall(tag[3])]
+            named = [(ANY_HEADER if inside else TEXT_HEADERS).sub("", n) for n in named]
             if any(map(MARKS.search, named)):
                 marks += (at,)
                 others = others or any(map(OTHERS.search, named))
@@ -151,16 +158,18 @@ def own_lines(lines: list[tuple[str, bool]], others: list[list[tuple[str, bool]]
     """Lines of a page without those aligned with equal ones of its neighbours.
 
     If the page has an article, only that is its text, and its lines stay even
-    if shared, since articles quote the same passages.
+    if shared, since articles quote the same passages.  Copies and near copies of
+    the page say nothing about what frames it and are passed over.
     """
     inside = [t for t, article in lines if article]
     if inside:
         return inside
     own, shared = [t for t, _ in lines], set()
+    size = sum(map(len, own))
     for other in others:
-        texts = [t for t, _ in other]
-        if texts != own:  # a copy of the page says nothing about what frames it
-            shared |= aligned(own, texts)
+        same = aligned(own, [t for t, _ in other])
+        if sum(len(own[i]) for i in same) < NEAR_COPY * size:
+            shared |= same
     return [t for i, t in enumerate(own) if i not in shared]
 
 

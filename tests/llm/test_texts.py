@@ -157,11 +157,22 @@ def test_page_text_without_its_frame(spark):
     "<article>Text</article><div class='sidebar'><article>no</article></div>",
     "<article><p>Te<span class='share'>no</span>xt</p></article>",
     "<div class='has-header'><p>Text</p><div class='menu'>no</div></div>",
+    "<div class='site-header'>no</div><article><header class='entry-header'><h1>Text</h1></header></article>",
+    "<article><div class='section-header'><h2>Text</h2></div><div class='newsletter'>no</div></article>",
+    "<div id='banner'>no</div><div class='post'><div class='post-header'>Text</div></div><div class='footer'>no</div>",
 ])
 def test_marked_wrappers_keep_the_text_they_hold(page):
     assert own_lines(text_lines(page), []) == ["Text"]
 
 
+def test_near_equal_neighbours_keep_their_text():
+    body = [f"Paragraph {i} of a story that two sites print." for i in range(8)]
+    page = lambda day: [(t, False) for t in ["Home", "About", f"Printed on day {day}", *body]]
+    other = [(t, False) for t in ["Home", "About", "Quite another story, told at some length."]]
+    assert own_lines(page(1), [page(2)]) == [t for t, _ in page(1)]
+    assert own_lines(page(1), [page(2), other]) == ["Printed on day 1", *body]
+
+
 def test_alignment_is_a_longest_common_subsequence():
     rng = random.Random(8)
     for _ in range(200):
