@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from meteoflux.llm.batches import text_slices, texts_of
-from meteoflux.llm.tables import read_corpus_table, spread
+from meteoflux.llm.tables import read_corpus_table, refuse_clashes, spread
 
 _NEVER = np.iinfo(np.int64).max
 #: Stands for the end of a word inside vocabulary entries; no byte-level symbol uses it.
@@ -233,8 +233,10 @@ def encode_texts(df: DataFrame, text: str, tokenizer_file: str, keys: list[str])
     """Columns ``keys`` with ``ids`` (array of token ids) and ``decoded`` (the text they decode to).
 
     ``tokenizer_file`` is read here, on the driver, and travels with the tasks,
-    which share no folder.  Null texts count as empty and have no tokens.
+    which share no folder.  Null texts count as empty and have no tokens.  Keys
+    named ``ids`` or ``decoded`` are refused.
     """
+    refuse_clashes(df.select(*keys), ["ids", "decoded", "_text"])
     with open(tokenizer_file, encoding="utf-8") as f:
         settings = df.sparkSession.sparkContext.broadcast(f.read())
 

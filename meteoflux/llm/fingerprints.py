@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from meteoflux.llm.batches import text_slices, texts_of
 from meteoflux.llm.neighbours import AHEAD, OWN, in_order
-from meteoflux.llm.tables import read_corpus_table
+from meteoflux.llm.tables import read_corpus_table, require_whole_number
 
 #: Cells of a stored fingerprint; it names about two thirds as many differing paragraphs by itself.
 CELLS = 24
@@ -140,8 +140,9 @@ def compare_versions(df: DataFrame, key: str, text: str) -> DataFrame:
     """Fingerprints of every text and of its edited version, by descending ``key``; the last is followed by the first.
 
     ``near_edited`` compares a text with its edited version, ``near_next`` with
-    the text that follows.  Null texts count as empty.
+    the text that follows.  Null texts count as empty.  Keys are whole numbers.
     """
+    require_whole_number(df, key)
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending: list[tuple] = []  # rows still waiting for the one that follows them
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meteoflux.llm.batches import text_slices, texts_of
 from meteoflux.llm.neighbours import OWN, in_order
-from meteoflux.llm.tables import read_corpus_table
+from meteoflux.llm.tables import read_corpus_table, require_whole_number
 from meteoflux.llm.url_filters import host_and_path
 
 #: Elements that never hold a page's own text.
@@ -177,8 +177,10 @@ def extract_main_text(df: DataFrame, key: str, url: str, page: str) -> DataFrame
     """``key``, ``url`` and ``text`` of every page, blocks joined by an empty line; empty if none is left.
 
     Pages of one host are ordered by path, and each is compared with the pages
-    just before and after it.  Null pages are empty.
+    just before and after it.  Null pages are empty.  Keys are whole numbers.
     """
+    require_whole_number(df, key)
+
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def text(before: tuple | None, row: tuple, after: tuple | None) -> tuple:
             near = [r[-1] for r in (before, after) if r and r[2:3] + r[4:5] == row[2:3] + row[4:5]]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflux.llm.batches import text_slices, texts_of
-from meteoflux.llm.tables import read_corpus_table, spread
+from meteoflux.llm.tables import read_corpus_table, require_whole_number, spread
 
 #: The split pattern of the byte-level vocabulary, and its one special token.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -123,8 +123,10 @@ def pack_texts(df: DataFrame, key: str, text: str, rank_file: str, limits: Limit
     ``ids`` (little-endian 32-bit), ``doc_tokens``, ``sequence_id`` and
     ``offset`` there.  Pieces that fill a sequence stand alone; the rests of all
     texts of a task are packed together, so nothing is shuffled and a lost task
-    is simply run again.  Null texts are empty: one piece with the end id.
+    is simply run again.  Null texts are empty: one piece with the end id.  Keys
+    are whole numbers.
     """
+    require_whole_number(df, key)
     with open(rank_file, "rb") as f:
         ranks = df.sparkSession.sparkContext.broadcast(f.read())
     full = min(limits.tokens, limits.loss_tokens)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoflux.llm.tables import SPACES, WORD, let, read_corpus_table
+from meteoflux.llm.tables import SPACES, WORD, let, read_corpus_table, refuse_clashes
 from meteoflux.session import materialize
 
 #: Measures judged against the rest of a document's group, with the least distance from the group's median
@@ -61,7 +61,10 @@ def judge_quality(df: DataFrame, keys: list[str]) -> DataFrame:
     ``base_failed``: under 50 words, or over half of them in repeated windows.
     ``kept``: false if so, or if a measure lies above the limit of its group.
     Null languages and sources are groups like any other; empty texts fail.
+    Keys with names of the measures or verdicts are refused.
     """
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
+    refuse_clashes(df.select(*keys), [*counts, *MEASURES, "lang", "source", "m", "limits", "base_failed", "kept"])
     measured = df.select(*keys, "lang", "source", text_measures(F.col("text")).alias("m"))
     share = lambda a, b: F.coalesce(F.try_divide(F.col(a), F.col(b)), F.lit(0.0))
     measured = materialize(df.sparkSession, measured.select(*keys, "lang", "source", "m.*"), "quality_measures").withColumns({

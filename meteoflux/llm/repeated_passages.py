@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from meteoflux.llm.batches import text_slices
 from meteoflux.llm.shingles import mix
-from meteoflux.llm.tables import read_corpus_table
+from meteoflux.llm.tables import read_corpus_table, refuse_clashes
 
 #: Bytes of a passage that counts as repeated.
 LENGTH = 200
@@ -307,7 +307,9 @@ def remove_repeats(df: DataFrame, text: str, length: int = LENGTH, whole_charact
     anywhere else, in the same text or another; all copies go.  Null texts are
     empty, and texts shorter than ``length`` have no such passage.  With
     ``whole_characters``, a character that a passage cuts in two goes with it.
+    Columns with names of the new ones are refused.
     """
+    refuse_clashes(df.drop(text), ["kept", "n_bytes", "n_removed", "n_spans", "_id", "_raw", "_of", "_spans"])
     if not 9 <= length <= 20_000:
         raise ValueError("length must be from 9 to 20000 bytes")
     raw = F.coalesce(F.col(text).cast("binary"), F.lit("").cast("binary"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meteoflux.llm.tables import read_corpus_table
+from meteoflux.llm.tables import read_corpus_table, refuse_clashes
 
 #: Jumps that nearly every key needs at most; their number grows with the logarithm of the shard count.
 _USUAL_JUMPS = 24
@@ -41,8 +41,10 @@ def number_rows(df: DataFrame, shard: str, key: str, slot: str = "slot") -> Data
 
     A shard is as large as the table over the shard count, so it is numbered in
     many groups by the key's hash, each group starting where those before it
-    end.  Rows with equal keys get different slots.
+    end.  Rows with equal keys get different slots.  Other columns pass through;
+    one named ``slot``, or like a column used on the way, is refused.
     """
+    refuse_clashes(df, [slot, "_group", "_within", "_shard", "_of", "_start"])
     groups = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     grouped = df.withColumn("_group", F.pmod(F.xxhash64(F.col(key), F.lit("slot")), F.lit(groups)))
     sizes = grouped.groupBy(F.col(shard).alias("_shard"), F.col("_group").alias("_of")).agg(F.count("*").alias("_n"))

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meteoflux.sources.tables import table_path
 
@@ -39,3 +40,9 @@ def refuse_clashes(df: DataFrame, added: Iterable[str]) -> None:
     taken = sorted({c.lower() for c in df.columns} & {c.lower() for c in added})
     if taken:
         raise ValueError(f"rename these columns first, the result needs their names: {', '.join(taken)}")
+
+
+def require_whole_number(df: DataFrame, key: str) -> None:
+    """Raise unless ``key`` is a column of whole numbers."""
+    if not isinstance(df.schema[key].dataType, T.IntegralType):
+        raise ValueError(f"{key} must hold whole numbers, not {df.schema[key].dataType.simpleString()}")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoflux.llm.tables import ascii_lower, read_corpus_table
+from meteoflux.llm.tables import ascii_lower, read_corpus_table, refuse_clashes
 
 #: Rules are sent to every executor up to this many index rows; beyond it the lookup is a shuffled join.
 BROADCAST_RULES = 100_000
@@ -79,8 +79,10 @@ def judge_urls(df: DataFrame, url: str, rules: tuple[UrlRule, ...]) -> DataFrame
 
     The longest fitting site rule decides and is named in ``rule``.  Else
     ``rule`` is null, and the verdict is that of the longest fitting word rule,
-    or ``allow``.  Each different host and path is judged once.
+    or ``allow``.  Each different host and path is judged once.  Other columns
+    pass through; those with names of the new ones are refused.
     """
+    refuse_clashes(df, ["host", "path", "rule", "verdict", "_host", "_path", "_best"])
     host, path = host_and_path(F.col(url))
     rows = df.withColumn("host", host).withColumn("path", path)
     places = rows.select("host", "path").distinct()
