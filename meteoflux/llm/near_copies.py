@@ -3,7 +3,8 @@
 Two sets are linked if they share three quarters of their union.  Such a set
 misses at most a quarter of the other, which does most of the work here: a set
 with more shingles of its own than that has no partner, and the others need to
-be looked up by a quarter of their shingles only.  Sets found together are
+be looked up by a quarter of their shingles only, the rarest ones, at which
+they meet few strangers.  Sets found together are
 compared with one of them first; how the rest relate to that one then gives
 their similarity to each other from the few shingles in which they differ.
 """
@@ -54,8 +55,8 @@ def _unpack(data: bytes) -> np.ndarray:
 
 _SENT = pa.schema([("part", pa.int32()), ("kind", pa.int32()), ("chunk", pa.int64()), ("first", pa.binary()), ("second", pa.binary())])
 _SENT_DDL = "part int, kind int, chunk long, first binary, second binary"
-#: Kinds of rows: shingles that a chunk asks about, shingles known to be shared, and a chunk's set keys and sizes.
-_ASKED, _SHARED, _NAMES = 0, 1, 2
+#: Kinds of rows: shingles that a chunk asks about, those that its own sets share, its set keys and sizes, and those that other chunks hold too.
+_ASKED, _SHARED, _NAMES, _TOLD = 0, 1, 2, 3
 
 
 def _batch(rows: Iterable[tuple]) -> pa.RecordBatch:
@@ -78,6 +79,15 @@ def _first_of_runs(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
+def _read_told(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes that other chunks hold too, with their places in the chunk and how common they are."""
+    packed, owners = (table.column(c).to_pylist() for c in ("first", "second"))
+    hashes = [np.empty(0, np.uint64), *map(_unpack, packed)]
+    ends = [len(o) // 3 * 2 for o in owners]
+    places = b"".join(o[:e] for o, e in zip(owners, ends))
+    return np.concatenate(hashes), np.frombuffer(places, "<u2").astype(np.int64), np.frombuffer(b"".join(o[e:] for o, e in zip(owners, ends)), np.uint8)
+
+
 def _held_twice(hashes: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Hashes in order with their sets, and whether another set holds the hash too."""
     order = np.lexsort((sets, hashes))
@@ -88,7 +98,7 @@ def _held_twice(hashes: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, ...]:
 
 def shared_sets(df: DataFrame, text: str) -> DataFrame:
     """Sets that may have a partner: ``key``, ``n`` (size), ``shared`` (packed: their shingles that
-    other sets hold too) and ``first``, those of them by which every partner is found.
+    other sets hold too) and ``first``, the rarest of them, by which every partner is found.
 
     Each task settles by itself which shingles several of its sets share, and
     asks about every other one, so that a shingle found everywhere costs a row
@@ -139,12 +149,14 @@ def shared_sets(df: DataFrame, text: str) -> DataFrame:
         if not len(asked):
             return known
         hashes, sets, twice = _held_twice(*_read(asked))
-        told = twice & (sets & 65535 != _SEVERAL)
-        hashes, sets = hashes[told], sets[told]
-        order = np.argsort(sets >> 16, kind="stable")
-        hashes, sets = hashes[order], sets[order]
+        starts = np.flatnonzero(_first_of_runs(hashes))
+        chunks = np.diff(np.r_[starts, len(hashes)])
+        common = np.repeat(np.log2(chunks).astype(np.uint8), chunks)  # the same for all who ask about a shingle
+        order = np.flatnonzero(twice)
+        order = order[np.argsort(sets[order] >> 16, kind="stable")]
+        hashes, sets, common = hashes[order], sets[order], common[order]
         cuts = np.searchsorted(sets >> 16, np.arange(len(asked) + 1))
-        hits = [(c % tasks, _SHARED, c, _pack(hashes[a:b]), (sets[a:b] & 65535).astype("<u2").tobytes())
+        hits = [(c % tasks, _TOLD, c, _pack(hashes[a:b]), (sets[a:b] & 65535).astype("<u2").tobytes() + common[a:b].tobytes())
                 for c, a, b in zip(asked.column("chunk").to_pylist(), cuts, cuts[1:]) if a < b]
         return pa.concat_tables([known, pa.Table.from_batches([_batch(hits)])])
 
@@ -155,16 +167,25 @@ def shared_sets(df: DataFrame, text: str) -> DataFrame:
             names = rows.filter(pc.equal(rows.column("kind"), _NAMES))
             hashes, sets = _read(rows.filter(pc.equal(rows.column("kind"), _SHARED)))
             sets &= 65535
+            told, places, widely = _read_told(rows.filter(pc.equal(rows.column("kind"), _TOLD)))
+            several = places == _SEVERAL
+            order = np.argsort(told[several])
+            elsewhere, known = told[several][order], np.r_[widely[several][order], np.uint8(0)]
+            at = np.searchsorted(elsewhere, hashes)
+            found = np.r_[elsewhere, np.uint64(0)][at] == hashes
+            common = np.r_[np.where(found, known[at], np.uint8(0)), widely[~several]]
+            hashes, sets = np.r_[hashes, told[~several]], np.r_[sets, places[~several]]
             order = np.lexsort((hashes, sets))
-            hashes, sets = hashes[order], sets[order]
+            hashes, sets, common = hashes[order], sets[order], common[order]
             key, size = (np.frombuffer(names.column(c)[0].as_py(), kind) for c, kind in (("first", np.int64), ("second", np.int32)))
             held = np.bincount(sets, minlength=len(key))
             may = (size - held <= size // 4) & (held > 0)
             ends = np.cumsum(held)
             for i in np.flatnonzero(may).tolist():
-                own = hashes[ends[i] - held[i] : ends[i]]
+                mine = slice(ends[i] - held[i], ends[i])
+                own = hashes[mine]
                 # a partner lacks a quarter of the set at most, its own shingles among them
-                first = own[: int(size[i] // 4 - (size[i] - held[i]) + 1)]
+                first = own[np.argsort(common[mine], kind="stable")[: int(size[i] // 4 - (size[i] - held[i]) + 1)]]
                 out.append((int(key[i]), int(size[i]), first.astype(np.int64), _pack(own)))
         kinds = (pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.binary())
         return pa.table([pa.array([x[i] for x in out], kind) for i, kind in enumerate(kinds)], ["key", "n", "first", "shared"])
@@ -241,7 +262,7 @@ def _count(owners: np.ndarray, start: np.ndarray, end: np.ndarray, n: int) -> np
 def set_links(sets: DataFrame) -> DataFrame:
     """Links (``a``, ``b``: set keys) that connect all sets connected by similarity; not every link is listed.
 
-    Of two linked sets, each holds a common shingle among its first quarter of
+    Of two linked sets, each holds a common shingle among its rarest quarter of
     shingles, less those that it alone has.  Sets that meet at such a shingle
     form a group around the one with the smallest key; groups over one block
     are dealt out in pairs of blocks.

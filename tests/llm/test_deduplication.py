@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import one_of_near_copies, without_repeated_passages
 from meteoflux.llm.components import connected_components
-from meteoflux.llm.near_copies import near_copy_classes
+from meteoflux.llm.near_copies import near_copy_classes, shared_sets
 from meteoflux.llm.repeated_passages import front_coded, decoded_run, merge_runs, remove_repeats
 
 
@@ -70,6 +70,15 @@ def test_rows_loaded_several_times_link_no_half_similar_texts(spark):
     assert got == {(1, 1), (2, 2)}
 
 
+def test_near_copies_are_looked_up_by_their_rarest_shingles(spark):
+    common = " ".join(f"c{i}" for i in range(120))
+    texts = [(f"{common} " + " ".join(f"f{family}w{i}" for i in range(120)) + end,) for end in ("", " end") for family in range(16)]
+    sets = shared_sets(spark.createDataFrame(spark.sparkContext.parallelize(texts, 8), "text string"), "text").collect()
+    assert len(sets) == 32
+    # all texts quote one passage; only the two of a family may meet
+    assert max(collections.Counter(h for s in sets for h in s["first"]).values()) == 2
+
+
 def test_near_copies_of_nothing(spark):
     assert near_copy_classes(spark.createDataFrame([], "id long, text string"), "id", "text").count() == 0
     rows = near_copy_classes(spark.createDataFrame([(None, "a b"), (1, None)], "id long, text string"), "id", "text").collect()
