@@ -28,6 +28,8 @@ from meteoflux.session import materialize
 
 #: Shingles that a task sorts at once before it sends them on.
 CHUNK = 1_500_000
+#: Sets with several documents whose copies are told to every task; copies of any others are sent like different sets.
+COPIED = 1 << 21
 #: Sets compared in one task; larger groups are cut into blocks, and every two blocks meet.
 BLOCK = 512
 #: Place in a chunk that stands for the several sets of it that share a shingle; chunks have fewer sets.
@@ -96,22 +98,36 @@ def _held_twice(hashes: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, ...]:
     return hashes, sets, ~first | ~np.r_[first[1:], True][: len(first)]
 
 
-def shared_sets(df: DataFrame, text: str) -> DataFrame:
+def copied_sets(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of sets that several ``documents`` (``doc, set``) have, ascending, and the hash of the one that stands for all."""
+    copied = documents.filter("set is not null").groupBy("set").agg(F.min(F.xxhash64("doc")).alias("first"), F.count("*").alias("_n")).filter("_n > 1")
+    copied = materialize(documents.sparkSession, copied.select("set", "first"), "copied_sets")
+    parts = -(-copied.count() // COPIED)
+    found = copied.filter(F.pmod("set", F.lit(max(1, parts))) == 0).toArrow()
+    keys, first = (found.column(c).to_numpy() for c in ("set", "first"))
+    order = np.argsort(keys)
+    return keys[order], first[order]
+
+
+def shared_sets(df: DataFrame, text: str, key: str | None = None, copied: tuple[np.ndarray, np.ndarray] | None = None) -> DataFrame:
     """Sets that may have a partner: ``key``, ``n`` (size), ``shared`` (packed: their shingles that
     other sets hold too) and ``first``, the rarest of them, by which every partner is found.
 
     Each task settles by itself which shingles several of its sets share, and
     asks about every other one, so that a shingle found everywhere costs a row
     per task and not one per document.  Sets with too many shingles of their own
-    are dropped: they cannot have a partner.  Copies of one set in different
-    tasks count as sharing, so such a set may come more than once.
+    are dropped: they cannot have a partner.  Of the ``copied`` sets (see ``copied_sets``), one
+    document, told by its ``key``, sends its own for all.  Copies that are not
+    listed there count as sharing, so such a set may come more than once.
     """
+    known_copies = df.sparkSession.sparkContext.broadcast(copied or (np.empty(0, np.int64), np.empty(0, np.int64)))
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = 2 * tasks
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, np.ndarray] = {}
         n = sent = 0
+        copies, first = known_copies.value
 
         def send() -> pa.RecordBatch:
             nonlocal sent
@@ -133,8 +149,12 @@ def shared_sets(df: DataFrame, text: str) -> DataFrame:
             return _batch(rows)
 
         for batch in text_slices(batches, "text"):
-            for s in shingle_sets(texts_of(batch, "text")):
-                if len(s) and (key := set_key(s)) not in held:
+            sets = shingle_sets(texts_of(batch, "text"))
+            keys = np.array([set_key(s) for s in sets], dtype=np.int64)
+            at = np.searchsorted(copies, keys)
+            left_out = (np.r_[copies, 0][at] == keys) & (at < len(copies)) & (np.r_[first, 0][at] != batch.column("doc").to_numpy())
+            for s, key, skip in zip(sets, keys.tolist(), left_out.tolist()):
+                if len(s) and not skip and key not in held:
                     held[key] = s
                     n += len(s)
                     if n >= CHUNK or len(held) == _SEVERAL:
@@ -190,7 +210,8 @@ def shared_sets(df: DataFrame, text: str) -> DataFrame:
         kinds = (pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.binary())
         return pa.table([pa.array([x[i] for x in out], kind) for i, kind in enumerate(kinds)], ["key", "n", "first", "shared"])
 
-    asked = spread(df.select(F.col(text).alias("text"))).mapInArrow(ask, _SENT_DDL)
+    doc = F.xxhash64(key) if key else F.lit(0).cast("long")
+    asked = spread(df.select(doc.alias("doc"), F.col(text).alias("text"))).mapInArrow(ask, _SENT_DDL)
     answered = asked.groupBy("part").applyInArrow(answer, _SENT_DDL)
     return answered.groupBy("part").applyInArrow(gather, "key long, n int, first array<long>, shared binary")
 
@@ -306,7 +327,7 @@ def near_copy_classes(df: DataFrame, key: str, text: str) -> DataFrame:
     kind = df.schema[key].dataType.simpleString()
     rows = spread(df.select(F.col(key).alias("doc"), F.col(text).alias("text")))
     documents = materialize(spark, rows.mapInArrow(describe, f"doc {kind}, n_shingles long, set long"), "sets")
-    sets = materialize(spark, shared_sets(df, text), "shared_sets")
+    sets = materialize(spark, shared_sets(df, text, key, copied_sets(documents)), "shared_sets")
     roots = connected_components(set_links(sets))
     classed = documents.join(roots, F.col("set") == F.col("node"), "left").withColumn("class", F.coalesce("root", "set"))
     least = classed.filter("class is not null").groupBy(F.col("class").alias("_class")).agg(F.min("doc").alias("_least"))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import one_of_near_copies, without_repeated_passages
+from meteoflux.llm import near_copies
 from meteoflux.llm.components import connected_components
 from meteoflux.llm.near_copies import near_copy_classes, shared_sets
 from meteoflux.llm.repeated_passages import front_coded, decoded_run, merge_runs, remove_repeats
@@ -70,6 +71,21 @@ def test_rows_loaded_several_times_link_no_half_similar_texts(spark):
     assert got == {(1, 1), (2, 2)}
 
 
+def test_repeated_texts_are_not_compared_with_each_other(spark, monkeypatch):
+    compared, link = [], near_copies.set_links
+
+    def counted(sets):
+        compared.append(sets.count())
+        return link(sets)
+
+    monkeypatch.setattr(near_copies, "set_links", counted)
+    texts = [" ".join(f"t{k}w{i}" for i in range(40)) for k in range(3)]
+    rows = spark.createDataFrame(spark.sparkContext.parallelize([(i, texts[i % 3]) for i in range(24)], 8), "id int, text string")
+    got = {(r.id, r.component_id) for r in near_copy_classes(rows, "id", "text").collect()}
+    assert got == {(i, i % 3) for i in range(24)}
+    assert compared == [0]
+
+
 def test_near_copies_are_looked_up_by_their_rarest_shingles(spark):
     common = " ".join(f"c{i}" for i in range(120))
     texts = [(f"{common} " + " ".join(f"f{family}w{i}" for i in range(120)) + end,) for end in ("", " end") for family in range(16)]
