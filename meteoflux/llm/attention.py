@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from copy import copy
+
 import numpy as np
 
 #: Tokens that every prediction sees before its window begins, and tokens scored in a window.
@@ -9,12 +11,15 @@ CONTEXT, SCORED = 24, 32
 #: Numbers by which tokens find each other, and next-token distributions that are mixed.
 WIDTH, MIXED = 8, 56
 EPOCHS = 2
-#: Windows scored at once, and those that one step of training sees.
-_BATCH, _STEP = 256, 32
+#: Windows scored at once, those that one step of training sees at first, and those that it sees later.
+_BATCH, _STEP, _LATER_STEP = 256, 32, 256
+#: How far the first later steps move what they change.
+_LATER_RATE = 0.03
 #: Added for tokens that must not be attended to.
 _FAR = -1e4
 #: Bounds of what is learnt about attention and about votes, so that no exponential overflows.
 _BOUNDS = (2, 2, 12, 12, 12, 8)
+_TABLES = ("ask", "answer", "vote", "own", "previous")
 
 
 def window_starts(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -43,9 +48,10 @@ def cut_windows(tokens: np.ndarray, first: np.ndarray, start: np.ndarray, end: n
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """Add each of ``values`` to its row of ``table``."""
     rows, values = rows.ravel(), values.reshape(-1, values.shape[-1])
-    order = np.argsort(rows, kind="stable")
-    first = np.flatnonzero(np.r_[True, np.diff(rows[order]) != 0])
-    table[rows[order][first]] += np.add.reduceat(values[order], first, axis=0)
+    order = np.argsort(rows.astype(np.min_scalar_type(len(table))), kind="stable")  # short numbers sort faster
+    rows = rows[order]
+    first = np.flatnonzero(np.r_[True, np.diff(rows) != 0])
+    table[rows[first]] += np.add.reduceat(values.take(order, axis=0), first, axis=0)
 
 
 class AttentionModel:
@@ -104,7 +110,7 @@ class AttentionModel:
         used = np.unique(windows[windows < self.n_tokens])
         small = AttentionModel(len(used), seed)
         small._learn(np.searchsorted(used, np.minimum(windows, self.n_tokens)), epochs, seed)
-        for mine, learnt in ((self.ask, small.ask), (self.answer, small.answer), (self.vote, small.vote), (self.own, small.own), (self.previous, small.previous)):
+        for mine, learnt in zip(self._by_token(), small._by_token()):
             mine[:] = learnt[:-1].mean(axis=0)  # a token never met behaves like the average one
             mine[used] = learnt[:-1]
         self.distance = small.distance
@@ -114,6 +120,28 @@ class AttentionModel:
         self.next[used] += (1 - rest) * small.next[:-1]
         return self
 
+    def _by_token(self) -> tuple[np.ndarray, ...]:
+        return tuple(getattr(self, name) for name in _TABLES)
+
+    def _first_counts(self) -> np.ndarray:
+        """What learners' counts are added to: one by the distributions so far, and one left to tokens that are not met."""
+        return self.next.astype(np.float64) + 1 / self.n_tokens
+
+    def merge(self, rows: np.ndarray, learnt: np.ndarray) -> AttentionModel:
+        """This model after learners went on from it, by their ``changes`` added up for each row."""
+        out, at = copy(self), 1
+        tokens, moved = rows <= self.n_tokens, learnt[:, 1:] / np.maximum(learnt[:, :1], 1)
+        for name, table in zip(_TABLES, self._by_token()):
+            table = table.copy()
+            table[rows[tokens]] += moved[tokens, at - 1 : at - 1 + table.shape[1]]
+            setattr(out, name, table)
+            at += table.shape[1]
+        out.distance = self.distance + moved[~tokens, : len(self.distance)].sum(axis=0).astype(np.float32)
+        counts = self._first_counts()
+        counts[rows[tokens]] += learnt[tokens, at:]
+        out.next = (counts / counts.sum(axis=0)).astype(np.float32)
+        return out
+
     def _learn(self, windows: np.ndarray, epochs: int, seed: int) -> None:
         rng = np.random.default_rng(seed)
         wanted = windows[:, CONTEXT + 1 :]
@@ -155,7 +183,7 @@ class AttentionModel:
         to_attention = to_gates @ self.vote[seen].transpose(0, 2, 1)
         to_attention -= (attention * to_attention).sum(axis=2, keepdims=True)
         to_attention *= attention
-        grads = [np.zeros_like(t) for t in (self.ask, self.answer, self.vote, self.own, self.previous)]
+        grads = [np.zeros_like(t) for t in self._by_token()]
         _add_rows(grads[0], last, to_attention @ self.answer[seen])
         _add_rows(grads[1], seen, to_attention.transpose(0, 2, 1) @ self.ask[last])
         _add_rows(grads[2], seen, to_vote)
@@ -163,3 +191,56 @@ class AttentionModel:
         _add_rows(grads[4], windows[:, CONTEXT - 1 : -2], to_gates)
         by_distance = np.bincount(self._back.ravel(), np.where(self._ahead, 0, to_attention.sum(axis=0)).ravel(), len(self.distance))
         return [*grads, by_distance.astype(np.float32)], expected
+
+
+class AttentionLearner:
+    """Goes on from a model over any number of windows, and tells what changed, so that several learners' changes can be merged.
+
+    A step reads and changes the rows of the tokens that it meets alone, so its
+    work does not follow the size of the vocabulary.
+    """
+
+    def __init__(self, start: AttentionModel):
+        self._start, self.windows = start, 0
+        self._tables = [np.array(t) for t in (*start._by_token(), start.distance)]
+        self._squares = [np.zeros_like(t) for t in self._tables]
+        self._counts = start._first_counts()
+        self._totals = self._counts.sum(axis=0)
+        self._met = np.zeros(start.n_tokens + 1, dtype=np.int64)
+
+    def learn(self, windows: np.ndarray) -> None:
+        for at in range(0, len(windows), _LATER_STEP):
+            self._step(windows[at : at + _LATER_STEP])
+
+    def _step(self, windows: np.ndarray) -> None:
+        absent = self._start.n_tokens
+        used, places = np.unique(np.append(windows.ravel(), absent), return_inverse=True)
+        part = copy(self._start)
+        part.n_tokens = len(used) - 1
+        part.ask, part.answer, part.vote, part.own, part.previous = (t[used] for t in self._tables[:-1])
+        part.distance = self._tables[-1]
+        part.next = (self._counts[used] / self._totals).astype(np.float32)
+        grads, expected = part._gradients(places[:-1].reshape(windows.shape))
+        for table, squares, grad, most, rows in zip(self._tables, self._squares, grads, _BOUNDS, [used] * 5 + [slice(None)]):
+            seen = squares[rows] + grad * grad
+            squares[rows] = seen
+            table[rows] = np.clip(table[rows] - _LATER_RATE * grad / (np.sqrt(seen) + 1e-8), -most, most)
+        self._counts[used] += expected
+        self._totals += expected.sum(axis=0)
+        self._met[used] += np.bincount(places[:-1], minlength=len(used))
+        self.windows += len(windows)
+
+    def changes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Rows to be added up with those of other learners.
+
+        For each token met: how often, its changes times that, and what it gained
+        in the distributions.  The row after the last token tells the same of
+        distances: the windows, and the changes times their number.
+        """
+        start, tokens = self._start, np.flatnonzero(self._met)
+        met = self._met[tokens, None]
+        moved = [(new[tokens] - old[tokens]) * met for new, old in zip(self._tables, start._by_token())]
+        learnt = np.hstack([met, *moved, self._counts[tokens] - start._first_counts()[tokens]])
+        last = np.zeros((1, learnt.shape[1]))
+        last[0, 0], last[0, 1 : 1 + len(start.distance)] = self.windows, (self._tables[-1] - start.distance) * self.windows
+        return np.append(tokens, start.n_tokens + 1), np.vstack([learnt, last]).astype(np.float32)

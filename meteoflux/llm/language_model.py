@@ -12,18 +12,20 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meteoflux.llm.attention import CONTEXT, SCORED, AttentionModel, cut_windows, window_starts
+from meteoflux.llm.attention import CONTEXT, SCORED, AttentionLearner, AttentionModel, cut_windows, window_starts
 from meteoflux.llm.batches import text_slices
 from meteoflux.llm.tables import read_corpus_table, refuse_clashes, spread
 from meteoflux.session import new_output_path
 
-#: Texts from which the attention layer learns, and windows of them at most; word counts come from all texts.
-TRAINING_TEXTS, TRAINING_WINDOWS = 2_000, 16_384
+#: Texts and windows at most from which the attention layer starts, before it learns from all.
+FIRST_TEXTS, FIRST_WINDOWS = 2_000, 16_384
+#: Parts in which tasks send what they learnt.
+_MERGED_PARTS = 64
 #: Share of a word's probability that its frequency gives, whatever comes before it.
 BY_FREQUENCY = 0.3
 #: Words whose counts are sent to every task; those of all others are joined.
@@ -123,27 +125,76 @@ def count_words(df: DataFrame, text: str) -> DataFrame:
     return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def train_attention(df: DataFrame, text: str, ranks: Broadcast, texts: int = TRAINING_TEXTS, windows: int = TRAINING_WINDOWS) -> AttentionModel:
-    """Learn from at most ``windows`` windows, drawn from anywhere in at most ``texts`` texts."""
+def _windows(texts: list[bytes | None], reader: SubwordReader, mix: np.random.Generator | None = None) -> Iterator[np.ndarray]:
+    """All windows of texts, some thousand at a time; in any order with ``mix``."""
+    read = read_texts(texts, reader)
+    starts, ends = read.token_bounds()
+    first, own = window_starts(starts, ends)
+    if mix:
+        order = mix.permutation(len(first))
+        first, own = first[order], own[order]
+    for i in range(0, len(first), 4096):
+        rows = slice(i, i + 4096)
+        yield cut_windows(read.tokens, first[rows], starts[own[rows]], ends[own[rows]], reader.edge + 1)[0]
+
+
+def _first_model(texts: DataFrame, ranks: Broadcast, most: int, windows: int) -> AttentionModel:
+    """A model of at most ``windows`` windows, drawn from anywhere in at most ``most`` texts."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = _reader(ranks.value)
         for batch in text_slices(batches, "text"):
-            read = read_texts(batch.column("text").to_pylist(), reader)
-            starts, ends = read.token_bounds()
-            first, own = window_starts(starts, ends)
-            for i in range(0, len(first), 4096):
-                rows = slice(i, i + 4096)
-                found = cut_windows(read.tokens, first[rows], starts[own[rows]], ends[own[rows]], reader.edge + 1)[0].astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array([w.tobytes() for w in found], pa.binary())], ["tokens"])
+            for found in _windows(batch.column("text").to_pylist(), _reader(ranks.value)):
+                yield pa.RecordBatch.from_arrays([pa.array([w.tobytes() for w in found.astype(np.int32)], pa.binary())], ["tokens"])
 
-    whole = df.select(F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"))
-    chosen = whole.orderBy(F.xxhash64("text"), "text").limit(texts).repartition(8)
+    chosen = texts.orderBy(F.xxhash64("text"), "text").limit(most).repartition(8)
     drawn = chosen.mapInArrow(cut, "tokens binary").orderBy(F.xxhash64("tokens"), "tokens").limit(windows).collect()
     size = CONTEXT + SCORED + 1
     return AttentionModel(_reader(ranks.value).edge + 1).fit(np.frombuffer(b"".join(r[0] for r in drawn), np.int32).reshape(-1, size).astype(np.int64))
 
 
+def train_attention(df: DataFrame, text: str, ranks: Broadcast, texts: int = FIRST_TEXTS, windows: int = FIRST_WINDOWS) -> AttentionModel:
+    """Learn from every window of all texts.
+
+    A first model, of at most ``windows`` windows from at most ``texts`` texts,
+    gives all tasks the same start.  Each goes on from it over all of its own
+    texts, and their changes are merged token by token.
+    """
+    whole = df.select(F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"))
+    first = _first_model(whole, ranks, texts, windows)
+    sent = df.sparkSession.sparkContext.broadcast(first)
+
+    def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learner, mix, task = AttentionLearner(sent.value), np.random.default_rng(1), TaskContext.get().partitionId()
+        for batch in text_slices(batches, "text", _SCORED_BYTES):
+            for found in _windows(batch.column("text").to_pylist(), _reader(ranks.value), mix):
+                learner.learn(found)
+        rows, learnt = learner.changes()
+        for part in range(_MERGED_PARTS if learner.windows else 0):
+            own = rows % _MERGED_PARTS == part
+            if own.any():
+                yield pa.RecordBatch.from_pydict({"part": [part], "task": [task], "rows": [rows[own].tobytes()], "learnt": [learnt[own].tobytes()]})
+
+    def add(changes: pa.Table) -> pa.Table:
+        changes = changes.sort_by("task")  # sums of fractions depend on their order
+        found = [np.frombuffer(r, np.int64) for r in changes.column("rows").to_pylist()]
+        rows, place = np.unique(np.concatenate(found), return_inverse=True)
+        total, at = 0, 0
+        for r, learnt in zip(found, changes.column("learnt")):
+            values = np.zeros((len(rows), len(learnt.as_buffer()) // 4 // len(r)))
+            values[place[at : at + len(r)]] = np.frombuffer(learnt.as_buffer(), np.float32).reshape(len(r), -1)
+            total, at = total + values, at + len(r)
+        return pa.table({"rows": [rows.tobytes()], "learnt": [total.astype(np.float32).tobytes()]})
+
+    learners = spread(whole).coalesce(df.sparkSession.sparkContext.defaultParallelism)
+    changes = learners.mapInArrow(learn, "part long, task long, rows binary, learnt binary")
+    merged = changes.groupBy("part").applyInArrow(add, "rows binary, learnt binary").collect()
+    sent.unpersist()
+    if not merged:
+        return first
+    rows = np.frombuffer(b"".join(r.rows for r in merged), np.int64)
+    return first.merge(rows, np.frombuffer(b"".join(r.learnt for r in merged), np.float32).reshape(len(rows), -1))
+
+
 def _sent_counts(counts: DataFrame, most: int) -> tuple[int, dict[bytes, int]]:
     """The counts of at most ``most`` words: all short ones that occur more often than a limit, which comes first."""
     short = counts.filter(F.octet_length("word") <= _LONGEST_SENT)

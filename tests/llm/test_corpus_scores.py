@@ -130,3 +130,15 @@ def test_language_model_counts_and_held_out_likelihood(spark, monkeypatch):
     assert sum(r.score for r in held) > 0.8 * sum(r.base_score for r in held)  # both are negative: word order is learnt
     assert all(math.isfinite(r.score) and r.score < 0 for r in got)
     assert language_model.score_texts(df.limit(0), "text", training, ranks).count() == 0
+
+
+def test_attention_learns_from_texts_beyond_its_first_windows(spark):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+        ranks = f.read()
+    df = spark.createDataFrame([(i, f"{a} {b} " * 40) for i in range(60) for a, b in [("red", "apple"), ("blue", "river"), ("old", "stone")]], TEXTS)
+    model = language_model.train_attention(df, "text", spark.sparkContext.broadcast(ranks), texts=1, windows=1)
+    reader = language_model.SubwordReader(ranks)
+    for text in (b"red apple red apple red apple", b"blue river blue river blue river", b"old stone old stone old stone"):
+        read = language_model.read_texts([text], reader)
+        by_token = model.log10_scores(read.tokens, *read.token_bounds())
+        assert by_token[2:-1].min() > -1.5  # a token never met has less than -4
