@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from copy import copy
 
 import numpy as np
@@ -123,9 +124,9 @@ class AttentionModel:
     def _by_token(self) -> tuple[np.ndarray, ...]:
         return tuple(getattr(self, name) for name in _TABLES)
 
-    def _first_counts(self) -> np.ndarray:
+    def _first_counts(self, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
         """What learners' counts are added to: one by the distributions so far, and one left to tokens that are not met."""
-        return self.next.astype(np.float64) + 1 / self.n_tokens
+        return self.next[rows].astype(np.float64) + 1 / self.n_tokens
 
     def merge(self, rows: np.ndarray, learnt: np.ndarray) -> AttentionModel:
         """This model after learners went on from it, by their ``changes`` added up for each row."""
@@ -180,12 +181,12 @@ class AttentionModel:
         _add_rows(expected, wanted, share)
         to_gates = (gates * real[:, :, None] - share) / np.float32(real.sum())
         to_vote = attention.transpose(0, 2, 1) @ to_gates
-        to_attention = to_gates @ self.vote[seen].transpose(0, 2, 1)
+        to_attention = to_gates @ self.vote.take(seen, axis=0).transpose(0, 2, 1)
         to_attention -= (attention * to_attention).sum(axis=2, keepdims=True)
         to_attention *= attention
         grads = [np.zeros_like(t) for t in self._by_token()]
-        _add_rows(grads[0], last, to_attention @ self.answer[seen])
-        _add_rows(grads[1], seen, to_attention.transpose(0, 2, 1) @ self.ask[last])
+        _add_rows(grads[0], last, to_attention @ self.answer.take(seen, axis=0))
+        _add_rows(grads[1], seen, to_attention.transpose(0, 2, 1) @ self.ask.take(last, axis=0))
         _add_rows(grads[2], seen, to_vote)
         _add_rows(grads[3], last, to_gates)
         _add_rows(grads[4], windows[:, CONTEXT - 1 : -2], to_gates)
@@ -201,46 +202,62 @@ class AttentionLearner:
     """
 
     def __init__(self, start: AttentionModel):
-        self._start, self.windows = start, 0
-        self._tables = [np.array(t) for t in (*start._by_token(), start.distance)]
-        self._squares = [np.zeros_like(t) for t in self._tables]
-        self._counts = start._first_counts()
-        self._totals = self._counts.sum(axis=0)
-        self._met = np.zeros(start.n_tokens + 1, dtype=np.int64)
+        self._start, self.windows, self._steps = start, 0, 0
+        # rows are filled in when their token is first met; until then their memory stays untouched
+        self._tables = [np.zeros(t.shape, dtype=np.float32) for t in start._by_token()] + [start.distance.copy()]
+        self._squares = [np.zeros(t.shape, dtype=np.float32) for t in self._tables]
+        self._counts = np.zeros(start.next.shape)
+        self._totals = start._first_counts().sum(axis=0)
+        self._met, self._place = (np.zeros(start.n_tokens + 1, dtype=np.int64) for _ in range(2))
 
     def learn(self, windows: np.ndarray) -> None:
         for at in range(0, len(windows), _LATER_STEP):
             self._step(windows[at : at + _LATER_STEP])
 
     def _step(self, windows: np.ndarray) -> None:
-        absent = self._start.n_tokens
-        used, places = np.unique(np.append(windows.ravel(), absent), return_inverse=True)
-        part = copy(self._start)
+        start, absent = self._start, self._start.n_tokens
+        met = np.bincount(windows.ravel(), minlength=absent + 1)
+        met[absent] += 1
+        used = np.flatnonzero(met)
+        new = used[self._met[used] == 0]
+        for table, first in zip(self._tables, start._by_token()):
+            table[new] = first[new]
+        self._counts[new] = start._first_counts(new)
+        self._met += met
+        self._place[used] = np.arange(len(used))
+        part = copy(start)
         part.n_tokens = len(used) - 1
-        part.ask, part.answer, part.vote, part.own, part.previous = (t[used] for t in self._tables[:-1])
+        part.ask, part.answer, part.vote, part.own, part.previous = (t.take(used, axis=0) for t in self._tables[:-1])
         part.distance = self._tables[-1]
         part.next = (self._counts[used] / self._totals).astype(np.float32)
-        grads, expected = part._gradients(places[:-1].reshape(windows.shape))
+        grads, expected = part._gradients(self._place[windows])
         for table, squares, grad, most, rows in zip(self._tables, self._squares, grads, _BOUNDS, [used] * 5 + [slice(None)]):
             seen = squares[rows] + grad * grad
             squares[rows] = seen
             table[rows] = np.clip(table[rows] - _LATER_RATE * grad / (np.sqrt(seen) + 1e-8), -most, most)
         self._counts[used] += expected
         self._totals += expected.sum(axis=0)
-        self._met[used] += np.bincount(places[:-1], minlength=len(used))
+        self._steps += 1
         self.windows += len(windows)
 
-    def changes(self) -> tuple[np.ndarray, np.ndarray]:
-        """Rows to be added up with those of other learners.
+    def changes(self, parts: int = 1) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Rows to be added up with those of other learners, one part of the tokens after the other.
 
         For each token met: how often, its changes times that, and what it gained
         in the distributions.  The row after the last token tells the same of
         distances: the windows, and the changes times their number.
         """
-        start, tokens = self._start, np.flatnonzero(self._met)
-        met = self._met[tokens, None]
-        moved = [(new[tokens] - old[tokens]) * met for new, old in zip(self._tables, start._by_token())]
-        learnt = np.hstack([met, *moved, self._counts[tokens] - start._first_counts()[tokens]])
-        last = np.zeros((1, learnt.shape[1]))
-        last[0, 0], last[0, 1 : 1 + len(start.distance)] = self.windows, (self._tables[-1] - start.distance) * self.windows
-        return np.append(tokens, start.n_tokens + 1), np.vstack([learnt, last]).astype(np.float32)
+        start, n_met = self._start, self._met.copy()
+        n_met[start.n_tokens] -= self._steps  # every step counts the absent token once more
+        met = np.flatnonzero(n_met)
+        for part in range(parts if self.windows else 0):
+            tokens = met[met % parts == part]
+            often = n_met[tokens, None]
+            moved = [(new[tokens] - old[tokens]) * often for new, old in zip(self._tables, start._by_token())]
+            learnt = np.hstack([often, *moved, self._counts[tokens] - start._first_counts(tokens)]).astype(np.float32)
+            if (start.n_tokens + 1) % parts == part:
+                last = np.zeros((1, learnt.shape[1]), dtype=np.float32)
+                last[0, 0], last[0, 1 : 1 + len(start.distance)] = self.windows, (self._tables[-1] - start.distance) * self.windows
+                tokens, learnt = np.append(tokens, start.n_tokens + 1), np.vstack([learnt, last])
+            if len(tokens):
+                yield part, tokens, learnt

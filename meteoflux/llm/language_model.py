@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import base64
 import os
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,9 +38,24 @@ _SCORED_BYTES = 1 << 20
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def words_of(text: bytes | None) -> list[bytes]:
-    """Words between ASCII white space, A-Z read as a-z."""
-    return (text or b"").lower().split()
+def _words_of(texts: list[bytes | None]) -> tuple[pa.LargeBinaryArray, np.ndarray]:
+    """Words of all texts in a row, between ASCII white space and with A-Z read as a-z, and how many each text has."""
+    whole = pa.array([t or b"" for t in texts], pa.large_binary()).view(pa.large_string())
+    split = pc.ascii_split_whitespace(pc.ascii_lower(whole))
+    words, ends = split.values.view(pa.large_binary()), split.offsets.to_numpy()
+    real = pc.not_equal(pc.binary_length(words), 0)  # white space at either end of a text leaves an empty word there
+    before = np.r_[0, np.cumsum(real.to_numpy(zero_copy_only=False))]
+    return words.filter(real), np.diff(before[ends])
+
+
+def _as_list(words: pa.LargeBinaryArray) -> list[bytes]:
+    """Words without nulls as Python objects, cut from one copy of their bytes."""
+    _, ends, data = words.buffers()
+    ends = np.frombuffer(ends, np.int64)[words.offset : words.offset + len(words) + 1]
+    if not len(words):
+        return []
+    data, ends = data[int(ends[0]) : int(ends[-1])].to_pybytes(), (ends - ends[0]).tolist()
+    return [data[a:b] for a, b in zip(ends, ends[1:])]
 
 
 class SubwordReader:
@@ -94,12 +108,12 @@ class _Read:
 
 
 def read_texts(texts: list[bytes | None], reader: SubwordReader) -> _Read:
-    split = [words_of(t) for t in texts]
-    words = [b"", *set(chain.from_iterable(split))]
-    place = dict(zip(words, range(len(words))))
-    ends = np.cumsum([len(s) + 2 for s in split])
-    row = chain.from_iterable(chain((b"",), s, (b"",)) for s in split)
-    order = np.fromiter(map(place.__getitem__, row), np.int64, int(ends[-1]))
+    found, n = _words_of(texts)
+    coded = found.dictionary_encode()
+    words = [b"", *_as_list(coded.dictionary)]
+    ends = np.cumsum(n + 2)
+    order = np.zeros(int(ends[-1]), dtype=np.int64)
+    order[np.arange(len(found)) + np.repeat(2 * np.arange(len(n)) + 1, n)] = coded.indices.to_numpy() + 1
     ids, sizes = reader.tokens(words)
     size, first = sizes[order], (np.cumsum(sizes) - sizes)[order]
     starts = np.cumsum(size) - size
@@ -110,17 +124,22 @@ def count_words(df: DataFrame, text: str) -> DataFrame:
     """``word`` (bytes) and ``n`` over all texts; the empty word counts their ends.  Tasks add up their own texts first."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        send = lambda c: pa.RecordBatch.from_arrays([pa.array(c.keys(), pa.binary()), pa.array(c.values(), pa.int64())], ["word", "n"])
-        held: Counter[bytes] = Counter()
+        add = lambda held: pa.concat_tables(held).group_by("word", use_threads=False).aggregate([("n", "sum")]).rename_columns(["word", "n"])
+        end = pa.array([b""], pa.large_binary())
+        held: list[pa.Table] = []
         for batch in text_slices(batches, "text"):
-            for t in batch.column("text").to_pylist():
-                held.update(words_of(t))
-            held[b""] += len(batch)
-            if len(held) > _HELD_COUNTS:
-                yield send(held)
-                held = Counter()
-        yield send(held)
-
+            found = _words_of(batch.column("text").to_pylist())[0].value_counts()
+            held += [pa.table({"word": found.field("values"), "n": found.field("counts")}), pa.table({"word": end, "n": [len(batch)]})]
+            if sum(map(len, held)) > _HELD_COUNTS:
+                held = [add(held)]
+                if len(held[0]) > _HELD_COUNTS // 2:
+                    yield from held.pop().cast(sent).to_batches()
+        if held:
+            yield from add(held).cast(sent).to_batches()
+        held.clear()
+        pa.default_memory_pool().release_unused()  # the worker goes on to other tasks
+
+    sent = pa.schema([("word", pa.binary()), ("n", pa.int64())])
     texts = spread(df.select(F.col(text).cast("binary").alias("text")))
     return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -146,7 +165,9 @@ def _first_model(texts: DataFrame, ranks: Broadcast, most: int, windows: int) ->
             for found in _windows(batch.column("text").to_pylist(), _reader(ranks.value)):
                 yield pa.RecordBatch.from_arrays([pa.array([w.tobytes() for w in found.astype(np.int32)], pa.binary())], ["tokens"])
 
-    chosen = texts.orderBy(F.xxhash64("text"), "text").limit(most).repartition(8)
+    # the checksums alone tell where to stop, so that no task gathers the first texts of all others
+    mark = texts.select(F.xxhash64("text").alias("mark")).orderBy("mark").limit(most).agg(F.max("mark")).first()[0]
+    chosen = texts.filter(F.xxhash64("text") <= F.lit(mark)).orderBy(F.xxhash64("text"), "text").limit(most).repartition(8)
     drawn = chosen.mapInArrow(cut, "tokens binary").orderBy(F.xxhash64("tokens"), "tokens").limit(windows).collect()
     size = CONTEXT + SCORED + 1
     return AttentionModel(_reader(ranks.value).edge + 1).fit(np.frombuffer(b"".join(r[0] for r in drawn), np.int32).reshape(-1, size).astype(np.int64))
@@ -168,11 +189,8 @@ def train_attention(df: DataFrame, text: str, ranks: Broadcast, texts: int = FIR
         for batch in text_slices(batches, "text", _SCORED_BYTES):
             for found in _windows(batch.column("text").to_pylist(), _reader(ranks.value), mix):
                 learner.learn(found)
-        rows, learnt = learner.changes()
-        for part in range(_MERGED_PARTS if learner.windows else 0):
-            own = rows % _MERGED_PARTS == part
-            if own.any():
-                yield pa.RecordBatch.from_pydict({"part": [part], "task": [task], "rows": [rows[own].tobytes()], "learnt": [learnt[own].tobytes()]})
+        for part, rows, learnt in learner.changes(_MERGED_PARTS):
+            yield pa.RecordBatch.from_pydict({"part": [part], "task": [task], "rows": [rows.tobytes()], "learnt": [learnt.tobytes()]})
 
     def add(changes: pa.Table) -> pa.Table:
         changes = changes.sort_by("task")  # sums of fractions depend on their order

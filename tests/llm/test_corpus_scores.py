@@ -5,6 +5,7 @@ import hashlib
 import math
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meteoflux.llm import importance, language_model, spelling
+from meteoflux.llm.attention import CONTEXT, SCORED, AttentionLearner, AttentionModel
 from meteoflux.llm.suffix_search import near_pairs
 
 TEXTS = "key long, text string"
@@ -142,3 +144,19 @@ def test_attention_learns_from_texts_beyond_its_first_windows(spark):
         read = language_model.read_texts([text], reader)
         by_token = model.log10_scores(read.tokens, *read.token_bounds())
         assert by_token[2:-1].min() > -1.5  # a token never met has less than -4
+
+
+def test_learner_hands_over_its_changes_in_small_parts():
+    learner = AttentionLearner(AttentionModel(20_000))
+    learner.learn(np.random.default_rng(0).integers(0, 20_000, (1_500, CONTEXT + SCORED + 1)))
+    whole = next(iter(learner.changes()))
+    tracemalloc.start()
+    rows, gained = 0, 0.0
+    for part, tokens, learnt in learner.changes(64):
+        assert set(tokens % 64) == {part}
+        rows, gained = rows + len(tokens), gained + learnt.sum(dtype=float)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == len(whole[1]) > 19_000
+    assert math.isclose(gained, whole[2].sum(dtype=float), rel_tol=1e-6)
+    assert most < whole[2].nbytes / 8
